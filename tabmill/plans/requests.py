@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabmill.operators import requests as Q
@@ -65,3 +65,49 @@ def requests_encode(spark: SparkSession, data_dir: str, batch_size: int = 100) -
     s = preprocess(read_table(spark, data_dir, "survey_responses"))
     batch = F.floor(F.col("response_id") / F.lit(batch_size)).cast("bigint")
     return Q.encode_requests(s, batch, ["response_id", "ingested_at"], "response_id", MODEL_INPUTS)
+
+
+def requests_score(spark: SparkSession, data_dir: str, model_path: str, failed_table: str | None = None) -> DataFrame:
+    """Score every logged request with the stored model: one prediction per
+    request row in input order; failed requests are written with their reason."""
+    from tabmill.models import pipeline as P
+    ws = Workspace(spark)
+    model, sig = P.load(model_path)
+    parsed = Q.parse_bodies(Q.dedup_requests(_requests(spark, data_dir)))
+    overwrite_table(parsed.where(~F.col("valid")).select("request_id", "endpoint", "received_at", "reason"),
+                    failed_table or ws.table("request_failures"))
+    rows = Q.explode_rows(parsed)
+    return P.predict(model, rows, sig).select("request_id", "pos", "prediction")
+
+
+def endpoint_test_scoring(spark: SparkSession, data_dir: str, model_path: str, batch_rows: int = 100,
+                          seed: int = 42) -> DataFrame:
+    """Send the test split as split-layout request bodies in bounded batches,
+    score them as the endpoint would, join the predictions back by (batch,
+    position) and report test RMSE and R².  A failed request raises."""
+    from tabmill.models import pipeline as P
+    from tabmill.models.training import model_frame
+    from tabmill.operators.metrics import regression_metrics
+    model, sig = P.load(model_path)
+    mf = model_frame(read_table(spark, data_dir, "survey_responses"), seed=seed)
+    n_test = mf.sizes["test"]
+    n_batches = max(1, -(-n_test // batch_rows))
+    test = mf.part("test").withColumn(
+        "batch_id", F.pmod(F.xxhash64("response_id", "ingested_at"), F.lit(n_batches)).cast("bigint"))
+    order = ["response_id", "ingested_at"]
+    bodies = Q.encode_requests(test, F.col("batch_id"), order, "response_id", MODEL_INPUTS)
+    parsed = Q.parse_bodies(bodies.withColumnRenamed("batch_id", "request_id"))
+    bad = parsed.where(~F.col("valid")).select("request_id", "reason").limit(1).collect()
+    if bad:
+        raise RuntimeError(f"request {bad[0]['request_id']} failed: {bad[0]['reason']}")
+    preds = P.predict(model, Q.explode_rows(parsed), sig).select(
+        F.col("request_id").alias("batch_id"), "pos", "prediction")
+    vals = F.array(*[F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in MODEL_INPUTS])
+    w = Window.partitionBy("batch_id").orderBy(*order, "_row")
+    labelled = (test.withColumn("_row", vals).withColumn("pos", (F.row_number().over(w) - 1).cast("int"))
+                .select("batch_id", "pos", LABEL))
+    joined = labelled.join(preds, ["batch_id", "pos"], "inner")
+    r = regression_metrics(joined, LABEL, "prediction").first()
+    if r["n"] != n_test:
+        raise RuntimeError(f"scored {r['n']} of {n_test} test rows")
+    return spark.createDataFrame([("test", r["n"], r["rmse"], r["r2"])], "split string, n bigint, rmse double, r2 double")

@@ -42,7 +42,7 @@ def table_location(spark: SparkSession, name: str) -> str:
     return f"{root}/{db}.db/{table}"
 
 
-def _register(spark: SparkSession, name: str, path: str) -> None:
+def register_location(spark: SparkSession, name: str, path: str) -> None:
     # External table over the written folder: dropping it never deletes data,
     # and the catalog entry is rebuilt so a changed schema is picked up.
     spark.sql(f"DROP TABLE IF EXISTS {name}")
@@ -58,7 +58,7 @@ def overwrite_table(df: DataFrame, name: str) -> None:
     spark = df.sparkSession
     path = table_location(spark, name)
     df.write.mode("overwrite").parquet(path)
-    _register(spark, name, path)
+    register_location(spark, name, path)
 
 
 def append_table(df: DataFrame, name: str) -> None:
@@ -66,7 +66,7 @@ def append_table(df: DataFrame, name: str) -> None:
     spark = df.sparkSession
     path = table_location(spark, name)
     df.write.mode("append").parquet(path)
-    _register(spark, name, path)
+    register_location(spark, name, path)
 
 
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
