@@ -49,7 +49,8 @@ def forest(n_trees: int = 20, max_depth: int = 10, max_features: float = 0.7, mi
     return RandomForestRegressor(
         featuresCol=FEATURES, labelCol=label, predictionCol=PREDICTION, numTrees=n_trees,
         maxDepth=min(max_depth, MAX_TREE_DEPTH), featureSubsetStrategy=feature_count(max_features, n_features),
-        minInstancesPerNode=max(1, (min_samples_split + 1) // 2), seed=seed, maxBins=32)
+        minInstancesPerNode=max(1, (min_samples_split + 1) // 2), seed=seed, maxBins=32,
+        cacheNodeIds=True, maxMemoryInMB=1024)
 
 
 def boosted(n_trees: int = 20, max_depth: int = 3, learning_rate: float = 0.1, subsample: float = 0.8,
@@ -70,7 +71,7 @@ def boosted(n_trees: int = 20, max_depth: int = 3, learning_rate: float = 0.1, s
         featuresCol=FEATURES, labelCol=label, predictionCol=PREDICTION, lossType="squared",
         maxIter=n_trees, maxDepth=min(max_depth, MAX_TREE_DEPTH), stepSize=step, subsamplingRate=subsample,
         featureSubsetStrategy=feature_count(colsample, n_features), minInfoGain=min_gain, seed=seed,
-        checkpointInterval=checkpoint_interval, maxBins=32)
+        checkpointInterval=checkpoint_interval, maxBins=32, cacheNodeIds=True, maxMemoryInMB=1024)
 
 
 def build(regressor, inputs: Sequence[str] = tuple(MODEL_INPUTS)) -> Pipeline:

@@ -72,7 +72,7 @@ def kfold_cv_metrics(spark: SparkSession, data_dir: str, seed: int = SEED, k: in
                                  "fold int, n_fit bigint, n_eval bigint, rmse double, r2 double")
 
 
-def _forest_search(mf: T.ModelFrame, seed: int, n_candidates: int = 10, k: int = 5, parallelism: int = 4):
+def _forest_search(mf: T.ModelFrame, seed: int, n_candidates: int = 10, k: int = 5, parallelism: int = 8):
     cands = S.draw(S.FOREST_GRID, n_candidates, seed)
     folded = T.fold_frame(mf.train, k, seed)
     with T.persisted(folded) as f:
@@ -80,7 +80,7 @@ def _forest_search(mf: T.ModelFrame, seed: int, n_candidates: int = 10, k: int =
     return cands, means, stds, cvm.bestModel, S.rank(means, True)
 
 
-def _boosted_search(mf: T.ModelFrame, seed: int, n_candidates: int = 30, k: int = 5, parallelism: int = 4):
+def _boosted_search(mf: T.ModelFrame, seed: int, n_candidates: int = 30, k: int = 5, parallelism: int = 8):
     cands = S.draw(S.BOOSTED_GRID, n_candidates, seed)
     folded = T.fold_frame(mf.train, k, seed)
     n_fit = mf.sizes["train"] * (k - 1) // k
