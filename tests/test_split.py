@@ -50,7 +50,7 @@ def test_split_is_repeatable_across_partitionings_and_seeds(spark):
     assert a != c
 
 
-def test_weighted_split_reference_input(spark):
+def test_weighted_split_thirty_rows(spark):
     df = spark.createDataFrame([(i, "bcdea"[(i - 1) % 5]) for i in range(1, 31)], "id long, value string")
     out = split.weighted_split(df, (0.7, 0.15, 0.15), seed=123)
     assert out.count() == 30
