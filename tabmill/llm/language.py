@@ -108,7 +108,7 @@ def train(rows: DataFrame, text: str = "text", language: str = "lang") -> Langua
             {"language": [*tables], "share": [share] * len(tables), "counts": [t.tobytes() for t in tables.values()]},
             schema=pa.schema([("language", pa.string()), ("share", pa.int32()), ("counts", pa.binary())]))
 
-    def add(key, tables: pa.Table) -> pa.Table:
+    def add(key, tables):
         total = sum(np.frombuffer(t.as_buffer()) for column in tables["counts"].chunks for t in column)
         return pa.table({"language": pa.array([key[0].as_py()], pa.string()), "share": pa.array([0], pa.int32()),
                          "counts": pa.array([total.tobytes()], pa.binary())})

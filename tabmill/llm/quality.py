@@ -1,10 +1,12 @@
 """Quality rules whose cutoffs come with a guarantee.
 
 A rule rejects a text when one of its signals is above a cutoff.  Labelled texts decide
-the cutoffs: for each stratum and signal they are tried from lenient to strict, and the
-strictest one is taken for which an exact binomial test still shows that the share of
-good texts it rejects is within the limit.  The first failure ends the sequence, so one
-error level serves all cutoffs of a sequence; it is divided by the number of sequences.
+the cutoffs.  For each stratum and signal they are tried from lenient to strict, as long as
+an exact binomial test shows that the share of good texts they reject is within the limit.
+The first failure ends the sequence, so one error level serves a whole sequence; it is
+divided by the number of sequences.  Of the cutoffs that passed, the most lenient one that
+rejects as many labelled poor texts as the strictest is taken, so that no good text is
+risked for nothing.
 """
 
 from __future__ import annotations
@@ -100,18 +102,19 @@ def tail(successes: int, trials: int, share: float) -> float:
     return float(min(1.0, np.exp(logs).sum()))
 
 
-def strictest_cutoff(good_by_step: np.ndarray, limit: float, error: float) -> int:
-    """The strictest step above which provably at most a share ``limit`` of good texts lies.
+def choose_cutoff(good: np.ndarray, poor: np.ndarray, limit: float, error: float) -> int:
+    """The step above which a signal rejects a text.
 
-    ``good_by_step[s]`` counts the labelled good texts whose signal is at step ``s``.
-    The answer is wrong with probability ``error`` at most.  Without enough labels it is
-    the last step, which rejects nothing.
+    ``good[s]`` and ``poor[s]`` count labelled texts whose signal is at step ``s``.  With
+    probability ``1 - error`` at most a share ``limit`` of good texts lies above the
+    answer.  Without enough labels it is the last step, which rejects nothing.
     """
-    total, cutoff = int(good_by_step.sum()), len(good_by_step) - 1
-    rejected = total - np.cumsum(good_by_step)
-    while cutoff and tail(int(rejected[cutoff - 1]), total, limit) <= error:
+    last = cutoff = len(good) - 1
+    rejected = int(good.sum()) - np.cumsum(good)
+    while cutoff and tail(int(rejected[cutoff - 1]), int(good.sum()), limit) <= error:
         cutoff -= 1
-    return cutoff
+    caught = np.flatnonzero(poor[cutoff + 1:])
+    return cutoff + int(caught[0]) if len(caught) else last
 
 
 def choose_cutoffs(measured: DataFrame, labels: DataFrame, key: str, stratum: str, limit: float,
@@ -119,28 +122,27 @@ def choose_cutoffs(measured: DataFrame, labels: DataFrame, key: str, stratum: st
     """``(stratum, cutoffs)``: one cutoff for each signal, in the order of ``SIGNALS``.
 
     All rules together reject at most a share ``limit`` of a stratum's good texts, in all
-    strata at once, with probability ``1 - error``.
+    strata at once, with probability ``1 - error``.  Labels are ``(key, quality)`` with 1
+    for good and 0 for poor texts; others are left out, repeated ones count once.
     """
-    good = labels.where("quality = 1").select(key).distinct()
-    steps = measured.join(good, key).select(
-        stratum, F.posexplode(F.array(*map(_step, SIGNALS.values()))).alias("signal", "step"))
-    counts = steps.groupBy(stratum, "signal", "step").count()
+    labelled = labels.where("quality IN (0, 1)").select(key, "quality").distinct()
+    steps = measured.join(labelled, key).select(
+        stratum, "quality", F.posexplode(F.array(*map(_step, SIGNALS.values()))).alias("signal", "step"))
+    counts = steps.groupBy(stratum, "quality", "signal", "step").count()
     strata = max(1, measured.select(stratum).distinct().count())
 
     def choose(found: pd.DataFrame) -> pd.DataFrame:
-        cutoffs = []
-        for signal in range(len(SIGNALS)):
-            by_step = np.zeros(STEPS + 1, dtype=np.int64)
-            own = found[found["signal"] == signal]
-            by_step[own["step"]] = own["count"]
-            cutoffs.append(strictest_cutoff(by_step, limit / len(SIGNALS), error / len(SIGNALS) / strata))
+        by_step = np.zeros((len(SIGNALS), 2, STEPS + 1), dtype=np.int64)
+        by_step[found["signal"], found["quality"], found["step"]] = found["count"]
+        cutoffs = [choose_cutoff(good, poor, limit / len(SIGNALS), error / len(SIGNALS) / strata)
+                   for poor, good in by_step]
         return pd.DataFrame({stratum: [found[stratum].iloc[0]], "cutoffs": [cutoffs]})
 
     return counts.groupBy(stratum).applyInPandas(choose, f"`{stratum}` string, cutoffs array<int>")
 
 
 def judge(measured: DataFrame, labels: DataFrame, key: str = "doc_id", stratum: str = "stratum",
-          limit: float = 0.01, error: float = 0.05) -> DataFrame:
+          limit: float = 0.02, error: float = 0.05) -> DataFrame:
     """Add ``base_failed``, ``kept`` and ``broken_rules`` to measured texts.
 
     The base rule fails texts of fewer than ten words and those with more than 20 % of
