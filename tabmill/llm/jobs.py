@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabmill.llm import bpe, chat, extraction, fingerprints, language, licenses, quality
+from tabmill.llm import bpe, chat, extraction, fingerprints, language, licenses, near_copies, quality
 from tabmill.llm.labelled_pages import labelled_pages
 from tabmill.llm.storage import saved
 from tabmill.sources.tables import read_table
@@ -99,3 +99,8 @@ def compare_versions(versions: DataFrame) -> DataFrame:
         "fingerprint", "edited_fingerprint",
         fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
         fingerprints.likeness("fingerprint", "next_fingerprint").alias("near_next"))
+
+
+def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are copies or near copies of each other."""
+    return near_copies.group_near_copies(read_table(spark, data_dir, "documents"))

@@ -8,17 +8,18 @@ it separated the training texts; the runner-up's loss tells how clear the case i
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabmill.llm.batches import map_texts
+from tabmill.llm.batches import map_texts, pieces
+from tabmill.llm.tables import summed_tables
 from tabmill.llm.words import text_buffer
 
 NGRAM_SIZES = (1, 2, 3, 4)
@@ -96,32 +97,18 @@ def train(rows: DataFrame, text: str = "text", language: str = "lang") -> Langua
     """
     known = rows.select(F.col(text).alias("text"), F.col(language).alias("language")).dropna()
 
-    def count(batches):
+    def count(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
         tables: dict[str, np.ndarray] = {}
         for batch in batches:
-            grams, edges = features(batch.column("text"))
-            for name, a, b in zip(batch.column("language").to_pylist(), edges[:-1], edges[1:]):
-                table = tables.setdefault(name, np.zeros(1 << TABLE_BITS))
-                table += np.bincount(grams[a:b], minlength=1 << TABLE_BITS)
-        share = TaskContext.get().partitionId() % 1024
-        yield pa.RecordBatch.from_pydict(
-            {"language": [*tables], "share": [share] * len(tables), "counts": [t.tobytes() for t in tables.values()]},
-            schema=pa.schema([("language", pa.string()), ("share", pa.int32()), ("counts", pa.binary())]))
-
-    def add(key, tables):
-        total = sum(np.frombuffer(t.as_buffer()) for column in tables["counts"].chunks for t in column)
-        return pa.table({"language": pa.array([key[0].as_py()], pa.string()), "share": pa.array([0], pa.int32()),
-                         "counts": pa.array([total.tobytes()], pa.binary())})
-
-    kind = "language string, share int, counts binary"
-    # The partitions' tables are added up in two steps, so that no task gets all of them.
-    partial = known.mapInArrow(count, kind).groupBy("language", "share").applyInArrow(add, kind)
-    found = partial.groupBy("language").applyInArrow(add, kind).limit(MOST_LANGUAGES + 1).collect()
-    if len(found) > MOST_LANGUAGES:
-        raise ValueError(f"more than {MOST_LANGUAGES} languages; merge some or raise MOST_LANGUAGES")
-    found.sort(key=lambda row: row["language"])
-    counts = np.array([np.frombuffer(row["counts"]) for row in found]).reshape(len(found), 1 << TABLE_BITS)
-    return fit([row["language"] for row in found], counts)
+            for piece in pieces(batch, "text"):
+                grams, edges = features(piece.column("text"))
+                for name, a, b in zip(piece.column("language").to_pylist(), edges[:-1], edges[1:]):
+                    table = tables.setdefault(name, np.zeros(1 << TABLE_BITS, dtype=np.int64))
+                    table += np.bincount(grams[a:b], minlength=1 << TABLE_BITS)
+        return tables
+
+    counts = summed_tables(known, count, MOST_LANGUAGES)
+    return fit([*counts], np.array([*counts.values()]).reshape(len(counts), 1 << TABLE_BITS))
 
 
 def fit(languages: list[str], counts: np.ndarray) -> LanguageModel:
