@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 PIECE_BYTES = 4 << 20
 
@@ -25,8 +26,13 @@ def pieces(batch: pa.RecordBatch, column: str, limit: int = PIECE_BYTES) -> Iter
         row = stop
 
 
+def keyed(rows: DataFrame, key: str, others: str) -> T.StructType:
+    """The schema of a result: the column ``key`` of ``rows``, then ``others``."""
+    return T.StructType([rows.schema[key], *T.StructType.fromDDL(others).fields])
+
+
 def map_texts(rows: DataFrame, column: str, work: Callable[[pa.RecordBatch], pa.RecordBatch],
-              schema: str) -> DataFrame:
+              schema: str | T.StructType) -> DataFrame:
     """Apply ``work`` to every piece of ``rows`` and return what it gives."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

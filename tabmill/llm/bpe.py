@@ -19,7 +19,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from tabmill.llm.batches import pieces, ranges
+from tabmill.llm.batches import keyed, pieces, ranges
 
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Distinct words that a partition remembers before it starts afresh.
@@ -170,7 +170,6 @@ def encode(rows: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: s
     those tokens; nothing is added, cut or padded.  A null or empty text has no ids.
     Rows map one to one, repeated and null keys included; other columns are left out.
     """
-    kind = rows.schema[key].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary)
@@ -181,7 +180,7 @@ def encode(rows: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: s
                     None, pa.py_buffer((ends * 4).astype(np.int64)), pa.py_buffer(ids.astype("<u4"))])
                 yield pa.RecordBatch.from_arrays([piece.column(key), data.cast(pa.binary())], [key, "token_ids"])
 
-    return rows.select(key, text).mapInArrow(run, f"`{key}` {kind}, token_ids binary")
+    return rows.select(key, text).mapInArrow(run, keyed(rows, key, "token_ids binary"))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", token_ids: str = "token_ids") -> DataFrame:
@@ -189,7 +188,6 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", token_i
 
     Bytes that form no valid UTF-8 become U+FFFD.  Null ids give an empty text.
     """
-    kind = rows.schema[key].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths = np.array([len(t) for t in vocabulary.tokens])
@@ -201,4 +199,4 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", token_i
                 texts.append(data[ranges(first[ids], lengths[ids])].tobytes().decode("utf-8", "replace"))
             yield pa.RecordBatch.from_arrays([batch.column(key), pa.array(texts, pa.string())], [key, "text"])
 
-    return rows.select(key, token_ids).mapInArrow(run, f"`{key}` {kind}, text string")
+    return rows.select(key, token_ids).mapInArrow(run, keyed(rows, key, "text string"))

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabmill.llm.batches import keyed
+
 Turn = tuple[str, str]
 
 
@@ -114,7 +116,6 @@ def format_conversations(rows: DataFrame, template: Callable[..., str] = MarkedT
     Spans are half-open ranges of code points of ``formatted``.  A conversation is one row
     of the result and has to fit into memory, as any value of a row has.
     """
-    kind = rows.schema[key].dataType.simpleString()
     spans = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
     as_structs = lambda found: [{"begin": a, "end": b} for a, b in found]
 
@@ -133,12 +134,11 @@ def format_conversations(rows: DataFrame, template: Callable[..., str] = MarkedT
 
     span = "array<struct<begin: long, end: long>>"
     return conversations(rows, key).mapInArrow(
-        run, f"`{key}` {kind}, formatted string, turn_spans {span}, loss_spans {span}, rewrites_history boolean")
+        run, keyed(rows, key, f"formatted string, turn_spans {span}, loss_spans {span}, rewrites_history boolean"))
 
 
 def read_back(formatted: DataFrame, template: MarkedTemplate = MarkedTemplate(), key: str = "conv_id") -> DataFrame:
     """``(key, turns, loss_text)`` as a formatted string and its loss spans hold them."""
-    kind = formatted.schema[key].dataType.simpleString()
     turns = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,4 +152,4 @@ def read_back(formatted: DataFrame, template: MarkedTemplate = MarkedTemplate(),
             ], [key, "turns", "loss_text"])
 
     return formatted.select(key, "formatted", "loss_spans").mapInArrow(
-        run, f"`{key}` {kind}, turns array<struct<role: string, text: string>>, loss_text string")
+        run, keyed(formatted, key, "turns array<struct<role: string, text: string>>, loss_text string"))

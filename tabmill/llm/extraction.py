@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tabmill.llm.batches import map_texts
+from tabmill.llm.batches import keyed, map_texts
 from tabmill.llm.page_tree import Node, parse
 
 OTHER, MAIN = 0, 1
@@ -117,10 +117,9 @@ def extract(pages: DataFrame, model: PageModel, key: str = "page_id", html: str
     stand in page order with a line feed between them.  A null page is empty.  Rows map one
     to one.
     """
-    kind = pages.schema[key].dataType.simpleString()
 
     def work(piece: pa.RecordBatch) -> pa.RecordBatch:
         texts = [main_text(page, model) for page in piece.column(html).to_pylist()]
         return pa.RecordBatch.from_arrays([piece.column(key), pa.array(texts, pa.string())], [key, "text"])
 
-    return map_texts(pages.select(key, html), html, work, f"`{key}` {kind}, text string")
+    return map_texts(pages.select(key, html), html, work, keyed(pages, key, "text string"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabmill.llm import bpe, chat, extraction, fingerprints, language, licenses, near_copies, quality
+from tabmill.llm import bpe, chat, extraction, fingerprints, language, licenses, near_copies, packing, quality, repeats
 from tabmill.llm.labelled_pages import labelled_pages
 from tabmill.llm.storage import saved
 from tabmill.sources.tables import read_table
@@ -104,3 +104,15 @@ def compare_versions(versions: DataFrame) -> DataFrame:
 def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are copies or near copies of each other."""
     return near_copies.group_near_copies(read_table(spark, data_dir, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier documents, and a digest of the rest."""
+    kept = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training sequences from all documents."""
+    return packing.pack(read_table(spark, data_dir, "documents"))

@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabmill.llm.batches import map_texts, pieces
+from tabmill.llm.batches import keyed, map_texts, pieces
 from tabmill.llm.tables import summed_tables
 from tabmill.llm.words import text_buffer
 
@@ -136,7 +136,6 @@ def identify(rows: DataFrame, model: LanguageModel, key: str = "doc_id", text: s
     without a letter, is ``und`` with score 0, as is every text when the model knows no
     language.  Ties go to the language that sorts first.  Rows map one to one.
     """
-    kind = rows.schema[key].dataType.simpleString()
 
     def work(piece: pa.RecordBatch) -> pa.RecordBatch:
         texts = piece.column(text)
@@ -158,4 +157,4 @@ def identify(rows: DataFrame, model: LanguageModel, key: str = "doc_id", text: s
             [key, "language", "score", "ambiguous"])
 
     return map_texts(rows.select(key, text), text, work,
-                     f"`{key}` {kind}, language string, score double, ambiguous boolean")
+                     keyed(rows, key, "language string, score double, ambiguous boolean"))

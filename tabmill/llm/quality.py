@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabmill.llm.batches import map_texts
+from tabmill.llm.batches import keyed, map_texts
 from tabmill.llm.words import mix, ngram_codes, split_words, whole_ngrams
 
 WINDOW = 5
@@ -55,7 +55,6 @@ def measure(rows: DataFrame, key: str = "doc_id", text: str = "text") -> DataFra
     more in the text.  A null or empty text has only zeros.
     """
     names = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_distinct_words"]
-    kind = rows.schema[key].dataType.simpleString()
 
     def work(piece: pa.RecordBatch) -> pa.RecordBatch:
         texts = piece.column(text)
@@ -83,7 +82,7 @@ def measure(rows: DataFrame, key: str = "doc_id", text: str = "text") -> DataFra
             [piece.column(key), *(pa.array(c.astype(np.int64)) for c in columns)], [key, *names])
 
     return map_texts(rows.select(key, text), text, work,
-                     f"`{key}` {kind}, " + ", ".join(f"{n} long" for n in names))
+                     keyed(rows, key, ", ".join(f"{n} long" for n in names)))
 
 
 def _step(expression: str) -> F.Column:

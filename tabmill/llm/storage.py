@@ -2,18 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
 
+from pyspark.sql import DataFrame, SparkSession
 
-def saved(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and go on from a copy in the cluster's shared folder.
 
-    That folder is the one named in ``spark.checkpoint.dir``; only where it is unset, a
-    folder inside the warehouse is taken.
-    """
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's shared folder for intermediate data, named in ``spark.checkpoint.dir``;
+    only where that is unset, a folder inside the warehouse."""
+    return (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+            or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints")
+
+
+def saved(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and go on from a copy in the shared folder."""
     spark = rows.sparkSession
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None)
-                                 or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
+
+
+def written(rows: DataFrame) -> tuple[DataFrame, str]:
+    """Write ``rows`` as Parquet into a new folder and read them again; also returns the folder."""
+    path = f"{shared_folder(rows.sparkSession)}/{uuid.uuid4().hex}.parquet"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), path
+
+
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`written` made."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
