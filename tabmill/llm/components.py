@@ -27,7 +27,7 @@ def components(links: DataFrame) -> DataFrame:
     neighbour, then its smaller ones.  Paths halve, and no step needs more than the
     neighbours' minimum, so a node with very many links is no burden.
     """
-    stars = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    stars = saved(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -17,6 +17,7 @@ Equal sets count as one text throughout, so copies never multiply.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,7 +32,7 @@ from tabmill.llm.tables import summed_tables
 from tabmill.llm.words import mix, ngram_codes, split_words, whole_ngrams
 
 #: How often shingles occur is counted in a table of fixed size, by part of their code.
-COUNT_BITS = 18
+COUNT_BITS = 19
 #: Most shingles that a partner may be asked to share.
 MOST_SHARED = 4
 #: Texts that are compared with each other in one task.
@@ -158,7 +159,13 @@ def block_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return first
 
 
-def _links_in_blocks(sets: DataFrame, family: DataFrame, percent: int, deal: int) -> tuple[DataFrame, DataFrame]:
+def unpacked_sets(packed: pa.ChunkedArray | pa.Array, size: int) -> list[np.ndarray]:
+    """The shingle sets of compressed texts, which are smaller than their sets."""
+    found, edges = shingle_sets(pa.array([zlib.decompress(t.as_buffer()).decode() for t in packed], pa.string()), size)
+    return [found[a:b] for a, b in zip(edges[:-1], edges[1:])]
+
+
+def _links_in_blocks(texts: DataFrame, family: DataFrame, percent: int, size: int, deal: int) -> tuple[DataFrame, DataFrame]:
     """Compare the texts of each family block by block; returns the links and who met where."""
     sizes = family.groupBy("family").count()
     place = F.pmod(F.xxhash64("id", F.lit(deal)), F.ceil(F.col("count") / BLOCK_TEXTS)).alias("block")
@@ -168,11 +175,11 @@ def _links_in_blocks(sets: DataFrame, family: DataFrame, percent: int, deal: int
     def compare(rows):
         rows = rows.sort_by("id")
         ids = rows["id"].to_numpy()
-        first = block_links([np.frombuffer(s.as_py(), dtype=np.uint64) for s in rows["codes"]], percent)
+        first = block_links(unpacked_sets(rows["packed"], size), percent)
         other = first != np.arange(len(first))
         return pa.table({"a": ids[other], "b": ids[first[other]]})
 
-    return sets.join(blocks, "id").groupBy("family", "block").applyInArrow(compare, "a long, b long"), blocks
+    return texts.join(blocks, "id").groupBy("family", "block").applyInArrow(compare, "a long, b long"), blocks
 
 
 def group_near_copies(rows: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 85,
@@ -194,16 +201,14 @@ def group_near_copies(rows: DataFrame, key: str = "doc_id", text: str = "text",
     family = saved(postings.groupBy("id").agg(F.min("first").alias("family")))
 
     def pack(piece: pa.RecordBatch) -> pa.RecordBatch:
-        found, edges = shingle_sets(piece.column("text"), size)
-        return pa.RecordBatch.from_arrays(
-            [piece.column("id"), pa.array([found[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary())],
-            ["id", "codes"])
+        packed = [zlib.compress((t or "").encode(), 1) for t in piece.column("text").to_pylist()]
+        return pa.RecordBatch.from_arrays([piece.column("id"), pa.array(packed, pa.binary())], ["id", "packed"])
 
     compared = rows.select(F.col(key).alias("id"), F.col(text).alias("text")).join(family.select("id"), "id")
-    sets = saved(map_texts(compared, "text", pack, "id long, codes binary"))
+    candidates = saved(map_texts(compared, "text", pack, "id long, packed binary"))
 
-    links, blocks = _links_in_blocks(sets, family, percent, deal=0)
-    again, more_blocks = _links_in_blocks(sets, family, percent, deal=1)
+    links, blocks = _links_in_blocks(candidates, family, percent, size, deal=0)
+    again, more_blocks = _links_in_blocks(candidates, family, percent, size, deal=1)
     groups = components(links.unionByName(again))
 
     # Who is in a group of his own or in a smaller one is compared with the others that share
@@ -226,12 +231,12 @@ def group_near_copies(rows: DataFrame, key: str = "doc_id", text: str = "text",
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = [linked(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), percent)
-                    for x, y in zip(batch.column("one"), batch.column("other"))]
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            for part in pieces(batch, "one"):
+                sets = zip(unpacked_sets(part.column("one"), size), unpacked_sets(part.column("other"), size))
+                yield part.select(["a", "b"]).filter(pa.array([linked(x, y, percent) for x, y in sets], pa.bool_()))
 
-    found = (pairs.join(sets.select(F.col("id").alias("a"), F.col("codes").alias("one")), "a")
-             .join(sets.select(F.col("id").alias("b"), F.col("codes").alias("other")), "b")
+    found = (pairs.join(candidates.select(F.col("id").alias("a"), F.col("packed").alias("one")), "a")
+             .join(candidates.select(F.col("id").alias("b"), F.col("packed").alias("other")), "b")
              .mapInArrow(verify, "a long, b long"))
     final = components(groups.unionByName(found)).toDF("class", "component_id")
     return (texts.join(classes, ["set_1", "set_2", "n"], "left").join(final, "class", "left")

@@ -72,7 +72,7 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
         steps = np.full(max(n, 1 << 16), base, dtype=np.uint64)
         steps[0] = 1
         known = np.multiply.accumulate(steps)
-        if len(known) <= 1 << 23:
+        if len(known) <= 1 << 21:
             _POWERS[int(base)] = known
     return known[:n]
 
