@@ -121,7 +121,7 @@ def explode_rows(parsed: DataFrame, inputs: Sequence[str] = tuple(MODEL_INPUTS),
     # them; no filter is placed above the parse, which keeps Catalyst from
     # pushing the whole parse into a predicate.
     e = parsed.select(*keep, "layout", "row_refs", *PARSED_INTERNAL,
-                      F.explode(F.sequence(F.lit(0), F.col("n_rows") - 1)).alias("pos"))
+                      F.explode(F.when(F.col("n_rows") > 0, F.sequence(F.lit(0), F.col("n_rows") - 1))).alias("pos"))
     L = F.col("layout")
     pos = F.col("pos")
     values = []

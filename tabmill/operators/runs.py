@@ -220,7 +220,7 @@ def training_snapshot_asof(runs: DataFrame, survey: DataFrame, label: str = "add
 
     Survey rows are first reduced to one row per ingest instant (counts and
     per-instant id sets stay distributed), then runs and instants are merged in
-    a single time-ordered log with running sums, so no run-row pairs form.
+    a time-ordered log with running sums, so no run-row pairs form.
     """
     r = dedup_runs(runs).where(F.col("status") == "FINISHED")
     ok = F.col(label).isNotNull() & ~F.isnan(F.col(label))
@@ -237,10 +237,17 @@ def training_snapshot_asof(runs: DataFrame, survey: DataFrame, label: str = "add
                           F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("u"),
                           F.lit(0).cast("bigint").alias("ids"))
     # Runs sort before survey instants at the same time (strictly before).
-    w = Window.orderBy("t", F.col("kind").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ev = survey_events.unionByName(run_events).select(
-        "t", "kind", "run_id", F.sum("n").over(w).alias("n_rows"), F.sum("u").over(w).alias("n_usable"),
-        F.sum("ids").over(w).alias("n_ids")).where(F.col("kind") == 1)
+    # Sums run within each day and go on from the totals of the days before, so that only
+    # one row a day is ordered in a single task.
+    events = survey_events.unionByName(run_events).withColumn("day", F.to_date("t"))
+    w = (Window.partitionBy("day").orderBy("t", F.col("kind").desc())
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    counts = {"n": "n_rows", "u": "n_usable", "ids": "n_ids"}
+    days = events.groupBy("day").agg(*(F.sum(c).alias(c) for c in counts)).select(
+        "day", *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in counts))
+    ev = (events.select("day", "kind", "run_id", *(F.sum(c).over(w).alias(c) for c in counts)).where(F.col("kind") == 1)
+          .join(days, "day").select("run_id", *((F.col(c) + F.col(f"{c}_before")).alias(name) for c, name in counts.items())))
     p = F.col("params")
 
     def as_int(k: str) -> Column:

@@ -19,6 +19,7 @@ from tabmill.functions.hashing import row_hash, unit_interval
 from tabmill.operators.ranking import assign_parts
 
 ORDER = "__order"
+COPY = "_copy"
 
 
 def _names_expr(part: Column, names: Sequence[str]) -> Column:
@@ -104,15 +105,26 @@ def weighted_split(df: DataFrame, weights: Sequence[float] = (0.7, 0.15, 0.15),
     return df.withColumn(col, expr)
 
 
+def _numbered_copies(df: DataFrame) -> DataFrame:
+    """The rows with a number for each copy of equal rows.  Copies are counted map-side and
+    written out again in steps, so a row repeated very often is never gathered."""
+    per_step = 100_000
+    steps = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPY))
+             .select("*", F.explode(F.sequence(F.lit(0), F.floor((F.col(COPY) - 1) / per_step))).alias("_step")))
+    first = F.col("_step") * per_step
+    return steps.select(*df.columns, F.explode(F.sequence(first, F.least(first + per_step, F.col(COPY)) - 1)).alias(COPY))
+
+
 def sample_fraction(df: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Bernoulli sample without replacement: each row kept with ``fraction``.
 
-    Membership depends only on the row's values and the seed.
+    Each copy of a repeated row is drawn for itself.  The result depends only on the rows
+    and the seed, not on how they are partitioned.
     """
     if fraction >= 1.0:
         return df
-    u = unit_interval(row_hash(df.columns, "sample", seed))
-    return df.where(u < F.lit(float(fraction)))
+    u = unit_interval(row_hash([*df.columns, COPY], "sample", seed))
+    return _numbered_copies(df).where(u < F.lit(float(fraction))).drop(COPY)
 
 
 def sample_n(df: DataFrame, n: int = 10, seed: int = 42) -> DataFrame:
@@ -121,8 +133,8 @@ def sample_n(df: DataFrame, n: int = 10, seed: int = 42) -> DataFrame:
     Spark plans this as ``TakeOrderedAndProject``: each partition keeps its own
     ``n`` best rows, so only ``n`` rows per partition move.
     """
-    h = row_hash(df.columns, "sample_n", seed)
-    return df.withColumn(ORDER, h).orderBy(ORDER).limit(n).drop(ORDER)
+    h = row_hash([*df.columns, COPY], "sample_n", seed)
+    return _numbered_copies(df).withColumn(ORDER, h).orderBy(ORDER).limit(n).drop(ORDER, COPY)
 
 
 def head_n(df: DataFrame, order: Sequence[str], n: int = 10) -> DataFrame:

@@ -254,15 +254,20 @@ def fold_baseline_scores(spark: SparkSession, data_dir: str, k: int = 5) -> Data
     sums = ok.groupBy("f.feature", "fold").agg(
         F.count(F.lit(1)).alias("n"), F.sum("f.x").alias("sx"), F.sum("y").alias("sy"),
         F.sum(F.col("f.x") * F.col("y")).alias("sxy"), F.sum(F.col("f.x") * F.col("f.x")).alias("sxx"),
-        F.sum(F.col("y") * F.col("y")).alias("syy"))
+        F.sum(F.col("y") * F.col("y")).alias("syy"), F.min("f.x").alias("low"), F.max("f.x").alias("high"))
+    # Whether a feature varies outside a fold is seen from its range there, not from rounded sums.
+    ranges = sums.groupBy("feature").agg(F.collect_list(F.struct("fold", "low", "high")).alias("ranges"))
     feats = spark.createDataFrame([(c, i) for c in NUMERIC_FEATURES for i in range(k)], "feature string, fold int")
-    tot = sums.groupBy("feature").agg(*[F.sum(c).alias(f"t_{c}") for c in ("n", "sx", "sy", "sxy", "sxx", "syy")])
+    tot = sums.groupBy("feature").agg(*[F.sum(c).alias(f"t_{c}") for c in ("n", "sx", "sy", "sxy", "sxx", "syy")]).join(
+        ranges, "feature")
     j = feats.join(sums, ["feature", "fold"], "left").join(tot, "feature", "left").na.fill(0)
     n_fit = F.col("t_n") - F.col("n")
     fx, fy = F.col("t_sx") - F.col("sx"), F.col("t_sy") - F.col("sy")
     fxy, fxx = F.col("t_sxy") - F.col("sxy"), F.col("t_sxx") - F.col("sxx")
     sxx_c = fxx - fx * fx / n_fit
-    slope = F.when((n_fit >= 2) & (sxx_c > 0), (fxy - fx * fy / n_fit) / sxx_c)
+    others = F.filter("ranges", lambda r: r["fold"] != F.col("fold"))
+    varies = F.array_min(F.transform(others, lambda r: r["low"])) < F.array_max(F.transform(others, lambda r: r["high"]))
+    slope = F.when((n_fit >= 2) & varies & (sxx_c > 0), (fxy - fx * fy / n_fit) / sxx_c)
     intercept = (fy - slope * fx) / n_fit
     # Σ(y - a - b x)² over the fold = Σy² - 2aΣy - 2bΣxy + n a² + 2ab Σx + b² Σx²
     a, b, n_e = intercept, slope, F.col("n")

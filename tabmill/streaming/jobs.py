@@ -22,6 +22,9 @@ from tabmill.sources import csv_lines as C
 from tabmill.streaming.batches import latest_batch, read_batches, write_batch
 from tabmill.workspace import Workspace
 
+#: Files that one micro-batch takes up at most.
+FILES_PER_BATCH = 1000
+
 LINES_SCHEMA = "file_name string, line_no bigint, line string, uploaded_at timestamp"
 REQUESTS_SCHEMA = ("request_id bigint, endpoint string, received_at timestamp, content_type string, body string, "
                    "client struct<app:string,app_version:string>")
@@ -39,12 +42,10 @@ def stream_root(ws: Workspace, name: str, source: str) -> str:
     return ws.path("streams", name, hashlib.sha1(source.encode()).hexdigest()[:12])
 
 
-def _reader(spark: SparkSession, schema: str, source: str, pattern: str | None):
-    """A file stream over folder ``source``; ``pattern`` keeps only matching files."""
-    r = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-    if pattern:
-        r = r.option("pathGlobFilter", pattern)
-    return r.parquet(source)
+def _reader(spark: SparkSession, schema: str, source: str):
+    """A file stream over the table ``source``.  Batches are large, as each one reads the
+    keys that earlier batches wrote."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(source)
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -54,7 +55,7 @@ def _run(query_builder, checkpoint: str) -> None:
         raise q.exception()
 
 
-def survey_stream_ingest(spark: SparkSession, source: str, root: str, pattern: str | None = None) -> DataFrame:
+def survey_stream_ingest(spark: SparkSession, source: str, root: str) -> DataFrame:
     """Ingest CSV lines as they arrive: typed rows appended, bad lines to
     quarantine.  A file's header may arrive in the same batch as its lines or
     earlier; lines whose header has not arrived wait in a pending set."""
@@ -80,13 +81,12 @@ def survey_stream_ingest(spark: SparkSession, source: str, root: str, pattern: s
         write_batch(good, out, batch_id)
         write_batch(bad, bad_root, batch_id)
 
-    src = _reader(spark, LINES_SCHEMA, source, pattern)
+    src = _reader(spark, LINES_SCHEMA, source)
     _run(src.writeStream.foreachBatch(process), f"{root}/checkpoint")
     return read_batches(spark, out, SURVEY_SCHEMA).drop("batch_id")
 
 
-def request_stream_scoring(spark: SparkSession, source: str, root: str, model_path: str,
-                           pattern: str | None = None) -> DataFrame:
+def request_stream_scoring(spark: SparkSession, source: str, root: str, model_path: str) -> DataFrame:
     """Score the request log as it arrives: one prediction per request row, a
     request logged twice scored once, bad requests quarantined with a reason."""
     from tabmill.models import pipeline as P
@@ -105,12 +105,12 @@ def request_stream_scoring(spark: SparkSession, source: str, root: str, model_pa
         scored = P.predict(model, Q.explode_rows(parsed), sig).select("request_id", "pos", "prediction")
         write_batch(scored, out, batch_id)
 
-    src = _reader(spark, REQUESTS_SCHEMA, source, pattern)
+    src = _reader(spark, REQUESTS_SCHEMA, source)
     _run(src.writeStream.foreachBatch(process), f"{root}/checkpoint")
     return read_batches(spark, out, pred_schema).drop("batch_id")
 
 
-def stream_latest_run(spark: SparkSession, source: str, root: str, pattern: str | None = None) -> DataFrame:
+def stream_latest_run(spark: SparkSession, source: str, root: str) -> DataFrame:
     """Keep each experiment's newest run current as run records arrive in any
     order: each batch merges its own newest runs into the current table with
     the same associative pick, so an older late record never wins."""
@@ -124,7 +124,7 @@ def stream_latest_run(spark: SparkSession, source: str, root: str, pattern: str
                               .unionByName(current))
         write_batch(merged, state, batch_id)
 
-    src = _reader(spark, RUNS_SCHEMA, source, pattern)
+    src = _reader(spark, RUNS_SCHEMA, source)
     _run(src.writeStream.foreachBatch(process), f"{root}/checkpoint")
     last = latest_batch(spark, state, latest_schema, before=1 << 62)
     return last.drop("batch_id")
