@@ -201,11 +201,11 @@ def group_near_copies(rows: DataFrame, key: str = "doc_id", text: str = "text",
     family = saved(postings.groupBy("id").agg(F.min("first").alias("family")))
 
     def pack(piece: pa.RecordBatch) -> pa.RecordBatch:
-        packed = [zlib.compress((t or "").encode(), 1) for t in piece.column("text").to_pylist()]
+        packed = [zlib.compress((t or "").encode(), 4) for t in piece.column("text").to_pylist()]
         return pa.RecordBatch.from_arrays([piece.column("id"), pa.array(packed, pa.binary())], ["id", "packed"])
 
-    compared = rows.select(F.col(key).alias("id"), F.col(text).alias("text")).join(family.select("id"), "id")
-    candidates = saved(map_texts(compared, "text", pack, "id long, packed binary"))
+    whole = rows.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    candidates = saved(map_texts(whole, "text", pack, "id long, packed binary").join(family.select("id"), "id"))
 
     links, blocks = _links_in_blocks(candidates, family, percent, size, deal=0)
     again, more_blocks = _links_in_blocks(candidates, family, percent, size, deal=1)

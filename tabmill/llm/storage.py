@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def saved(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and go on from a copy in the shared folder."""
+    """Compute ``rows`` once and go on from a copy in the shared folder.
+
+    Spark deletes the shuffle files of finished steps when the driver has collected their
+    DataFrames as garbage.  It is asked to do so here, as a large heap may wait for hours.
+    """
     spark = rows.sparkSession
+    gc.collect()
+    spark._jvm.System.gc()
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
