@@ -9,8 +9,9 @@ texts share some of their first shingles, so only such texts have to be compared
 2. Texts that share a prefix shingle are gathered in families.  Families are compared in
    blocks of bounded size; a large family is dealt into blocks twice, in different ways, so
    that links run through all of it.
-3. Candidates that are still in different groups and never met in a block are compared
-   pair by pair.  Texts that are already connected need no comparison any more.
+3. Texts that are still in different groups and share enough of a prefix are compared as
+   well: that of the smaller group visits the other's block.  So the number of rows grows
+   with texts times blocks, not with pairs of texts, even where a large family hardly links.
 
 Equal sets count as one text throughout, so copies never multiply.
 """
@@ -37,6 +38,8 @@ COUNT_BITS = 19
 MOST_SHARED = 4
 #: Texts that are compared with each other in one task.
 BLOCK_TEXTS = 256
+#: Texts from elsewhere that are compared with those of a block in one task.
+VISITORS = 128
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,12 +128,6 @@ def describe(rows: DataFrame, key: str, text: str, percent: int, size: int) -> D
                      f"`{key}` long, n long, set_1 long, set_2 long, share int, prefix array<long>")
 
 
-def linked(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
-    """Whether two sorted sets are similar enough."""
-    both = len(np.intersect1d(one, other, assume_unique=True))
-    return 100 * both >= percent * (len(one) + len(other) - both)
-
-
 def block_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each of some sets the first one that it is connected to by links among them."""
     count, sizes = len(sets), np.array([len(s) for s in sets])
@@ -165,12 +162,16 @@ def unpacked_sets(packed: pa.ChunkedArray | pa.Array, size: int) -> list[np.ndar
     return [found[a:b] for a, b in zip(edges[:-1], edges[1:])]
 
 
-def _links_in_blocks(texts: DataFrame, family: DataFrame, percent: int, size: int, deal: int) -> tuple[DataFrame, DataFrame]:
-    """Compare the texts of each family block by block; returns the links and who met where."""
+def deal(family: DataFrame, turn: int) -> DataFrame:
+    """``(id, family, block)``: the texts of each family in blocks, other ones each ``turn``.
+    Families that fit into one block are dealt only in turn 0."""
     sizes = family.groupBy("family").count()
-    place = F.pmod(F.xxhash64("id", F.lit(deal)), F.ceil(F.col("count") / BLOCK_TEXTS)).alias("block")
-    blocks = family.join(sizes, "family")
-    blocks = (blocks if deal == 0 else blocks.where(F.col("count") > BLOCK_TEXTS)).select("id", "family", place)
+    place = F.pmod(F.xxhash64("id", F.lit(turn)), F.ceil(F.col("count") / BLOCK_TEXTS)).alias("block")
+    return family.join(sizes if turn == 0 else sizes.where(F.col("count") > BLOCK_TEXTS), "family").select("id", "family", place)
+
+
+def links_in_blocks(texts: DataFrame, blocks: DataFrame, percent: int, size: int) -> DataFrame:
+    """Compare the texts of each ``(family, block, part)``; links connect those that belong together."""
 
     def compare(rows):
         rows = rows.sort_by("id")
@@ -179,7 +180,37 @@ def _links_in_blocks(texts: DataFrame, family: DataFrame, percent: int, size: in
         other = first != np.arange(len(first))
         return pa.table({"a": ids[other], "b": ids[first[other]]})
 
-    return texts.join(blocks, "id").groupBy("family", "block").applyInArrow(compare, "a long, b long"), blocks
+    return texts.join(blocks, "id").groupBy("family", "block", "part").applyInArrow(compare, "a long, b long")
+
+
+def visits(postings: DataFrame, texts: DataFrame, blocks: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """``(id, family, block, part)``: blocks that texts of smaller groups have to visit, and
+    the texts that they meet there.
+
+    Of two texts in different groups the one of the smaller group visits the other's block,
+    if it shares enough prefix shingles with the texts there.  The visitors of a block come
+    in parts of bounded size.
+    """
+    placed = (blocks.join(groups.toDF("id", "group"), "id", "left").withColumn("group", F.coalesce("group", "id")))
+    ranks = placed.groupBy("group").agg(F.struct(F.count("*"), "group").alias("rank"))
+    placed = placed.join(ranks, "group").join(texts.select("id", "n", "share"), "id")
+    tokens = postings.select("token", "id").join(placed, "id")
+    there = tokens.groupBy("token", "family", "block").agg(
+        F.max("rank").alias("most"), F.min("n").alias("shortest"), F.max("n").alias("longest"), F.min("share").alias("least"))
+    largest = there.groupBy("token").agg(F.max("most").alias("largest"))
+    visitors = tokens.join(largest, "token").where("rank < largest")
+    reaches = F.expr(f"""
+        x.token = y.token AND x.rank < y.most AND NOT (x.family = y.family AND x.block = y.block)
+        AND 100 * x.n >= {percent} * y.shortest AND 100 * y.longest >= {percent} * x.n""")
+    found = saved(visitors.alias("x").join(there.alias("y"), reaches)
+                  .groupBy("x.id", "y.family", "y.block")
+                  .agg(F.count("*").alias("shared"), F.min(F.least("x.share", "y.least")).alias("share"))
+                  .where("shared >= share").select("id", "family", "block"))
+    parts = found.groupBy("family", "block").agg(F.ceil(F.count("*") / VISITORS).alias("parts"))
+    part = F.pmod(F.xxhash64("id", F.lit("part")), "parts").alias("part")
+    hosts = blocks.join(parts, ["family", "block"]).select(
+        "id", "family", "block", F.explode(F.expr("sequence(0L, parts - 1)")).alias("part"))
+    return found.join(parts, ["family", "block"]).select("id", "family", "block", part).unionByName(hosts)
 
 
 def group_near_copies(rows: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 85,
@@ -207,38 +238,11 @@ def group_near_copies(rows: DataFrame, key: str = "doc_id", text: str = "text",
     whole = rows.select(F.col(key).alias("id"), F.col(text).alias("text"))
     candidates = saved(map_texts(whole, "text", pack, "id long, packed binary").join(family.select("id"), "id"))
 
-    links, blocks = _links_in_blocks(candidates, family, percent, size, deal=0)
-    again, more_blocks = _links_in_blocks(candidates, family, percent, size, deal=1)
-    groups = components(links.unionByName(again))
-
-    # Who is in a group of his own or in a smaller one is compared with the others that share
-    # enough of a prefix, unless they met before.
-    grouped = (postings.select("token", "id").join(groups.toDF("id", "group"), "id", "left")
-               .withColumn("group", F.coalesce("group", "id")))
-    by_group = grouped.groupBy("token", "group").count().groupBy("token").agg(
-        F.max_by("group", "count").alias("largest"), F.count("*").alias("groups")).where("groups > 1")
-    split = (grouped.join(by_group, "token").join(blocks.select("id", F.struct("family", "block").alias("met")), "id")
-             .join(more_blocks.select("id", F.struct("family", "block").alias("met_again")), "id", "left")
-             .join(own.select("id", "n", "share"), "id"))
-    one, other = split.where("group <> largest").alias("x"), split.alias("y")
-    apart = F.expr(f"""
-        x.group <> y.group AND (y.group = y.largest OR x.id < y.id) AND x.met <> y.met
-        AND NOT (x.met_again <=> y.met_again AND x.met_again IS NOT NULL)
-        AND 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)""")
-    pairs = (one.join(other, F.expr("x.token = y.token") & apart)
-             .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.least("x.share", "y.share").alias("share"))
-             .count().where("count >= share").select("a", "b"))
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in pieces(batch, "one"):
-                sets = zip(unpacked_sets(part.column("one"), size), unpacked_sets(part.column("other"), size))
-                yield part.select(["a", "b"]).filter(pa.array([linked(x, y, percent) for x, y in sets], pa.bool_()))
-
-    found = (pairs.join(candidates.select(F.col("id").alias("a"), F.col("packed").alias("one")), "a")
-             .join(candidates.select(F.col("id").alias("b"), F.col("packed").alias("other")), "b")
-             .mapInArrow(verify, "a long, b long"))
-    final = components(groups.unionByName(found)).toDF("class", "component_id")
+    blocks = deal(family, 0)
+    dealt = blocks.withColumn("part", F.lit(0)).unionByName(deal(family, 1).withColumn("part", F.lit(1)))
+    groups = components(links_in_blocks(candidates, dealt, percent, size))
+    more = links_in_blocks(candidates, visits(postings, own, blocks, groups, percent), percent, size)
+    final = components(groups.unionByName(more)).toDF("class", "component_id")
     return (texts.join(classes, ["set_1", "set_2", "n"], "left").join(final, "class", "left")
             .select(F.col("id").alias(key), F.col("n").alias("n_shingles"),
                     F.coalesce("component_id", "class", "id").alias("component_id")))

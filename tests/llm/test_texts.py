@@ -108,7 +108,16 @@ def test_repeats_equal_a_plain_search(documents, texts, common):
             assert found[i].text == (texts[i] or "")
 
 
-def test_near_copies_equal_a_plain_search(documents, texts):
+@pytest.mark.parametrize("block", [256, 3])
+def test_near_copies_equal_a_plain_search(spark, documents, texts, monkeypatch, block):
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", block)
+    monkeypatch.setattr(near_copies, "VISITORS", block)
+    # Made-up versions of one text, most of which are too different from most others.
+    rng, base = random.Random(1), [f"v{i}" for i in range(100)]
+    versions = [" ".join(f"{w}x{i}" if rng.random() < 0.025 else w for w in base) for i in range(80)]
+    documents = documents.select("doc_id", "text").unionByName(
+        spark.createDataFrame([(len(texts) + i, t) for i, t in enumerate(versions)], "doc_id long, text string"))
+    texts = texts + versions
     sets = []
     for text in texts:
         words = WORD.findall((text or "").lower())
