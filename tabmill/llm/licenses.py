@@ -1,11 +1,12 @@
 """Find licence notices in texts.
 
 Two ways work side by side.  Fixed phrases are looked up word by word.  Whole notices are
-found by an exact set-similarity join of a text's lines with licence templates: the words
-of each template are ordered by how many texts hold them, rarest first; a line that shares
-enough of a template must hold one of the first few (prefix filter), must have enough
-words (length filter), and must have enough of the template's words from there on
-(positional filter).  Only lines that pass are compared in full.  All of it is SQL.
+found by an exact set-similarity join of blocks of a text with licence templates.  Blocks
+are the lines, and all runs of about as many words as a template has, wherever their lines
+break.  The words of each template are ordered by how many texts hold them, rarest first; a
+block that shares enough of a template must hold one of the first few (prefix filter), must
+have enough words (length filter), and must have enough of the template's words from there
+on (positional filter).  Only blocks that pass are compared in full.  All of it is SQL.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ TEMPLATES = {
     "mit-notice": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "mit-release": "released under the mit license",
 }
-#: Share of a template's words that a line has to hold.
+#: Share of a template's words that a line or run of words has to hold.
 CONTAINMENT = 0.9
 
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -79,27 +80,57 @@ def rarest_first(texts: DataFrame, text: str = "text", templates: dict[str, str]
             for label, template in templates.items()}
 
 
+def _surroundings(text: Column, first: list[str], reach: int) -> Column:
+    """Each place of a word in ``first``, as ``(word, around)``.  ``around`` holds ``(line, word)``
+    of that word and its neighbours: every run of ``reach`` words that covers it."""
+    in_line = lambda content, line: F.transform(
+        F.filter(words(content), lambda w: w != ""), lambda w: F.struct(line.alias("line"), w.alias("word")))
+    places = lambda own: F.filter(
+        F.transform(own, lambda w, i: F.when(w["word"].isin(first), i)), lambda i: i.isNotNull())
+    around = lambda own: F.transform(places(own), lambda i: F.struct(
+        own[i]["word"].alias("word"), F.slice(own, F.greatest(i - reach + 2, F.lit(1)), 2 * reach - 1).alias("around")))
+    # The words are the argument of a lambda function, so that each text is split only once.
+    return F.flatten(F.transform(F.array(F.flatten(F.transform(F.split(text, "\n", -1), in_line))), around))
+
+
 def find_notices(texts: DataFrame, key: str = "doc_id", text: str = "text", templates: dict[str, str] = TEMPLATES,
                  containment: float = CONTAINMENT) -> DataFrame:
-    """``(key, line, label, containment)`` of each line that holds at least the share
-    ``containment`` of a template's distinct words.  Lines are counted from 0."""
+    """``(key, line, label, containment)`` of each notice: at least the share ``containment``
+    of a template's distinct words, in one line or in a run of words that may cross lines.
+
+    A run is longer than its template by as much as the template may lack.  ``line`` is where
+    the notice begins, counted from 0.
+    """
     ordered = rarest_first(texts, text, templates)
     needed = {label: math.ceil(containment * len(own) - 1e-9) for label, own in ordered.items()}
-    prefix = [(word, label, at, len(own), needed[label], own) for label, own in ordered.items()
+    run = {label: math.ceil(len(template.split()) / containment - 1e-9) for label, template in templates.items()}
+    prefix = [(word, label, at, len(own), needed[label], run[label], own) for label, own in ordered.items()
               for at, word in enumerate(own[:len(own) - needed[label] + 1])]
-    index = texts.sparkSession.createDataFrame(
-        prefix, "word string, label string, at int, size int, needed int, template array<string>")
+    index = F.broadcast(texts.sparkSession.createDataFrame(  # as long as the templates' prefixes
+        prefix, "word string, label string, at int, size int, needed int, run int, template array<string>"))
     # Texts without any prefix word are left out before their lines are looked at.
-    first = F.array(*(F.lit(w) for w in sorted({row[0] for row in prefix})))
-    lines = (texts.where(F.arrays_overlap(words(F.col(text)), first))
-             .select(key, F.posexplode(F.split(text, "\n", -1)).alias("line", "content"))
+    first = sorted({row[0] for row in prefix})
+    starts = F.array(*map(F.lit, first))
+    near = texts.where(F.arrays_overlap(words(F.col(text)), starts))
+    shared = lambda block: F.size(F.array_intersect("template", block))
+    possible = lambda block: (F.size(block) >= F.col("needed")) & (F.col("size") - F.col("at") >= F.col("needed"))
+
+    lines = (near.select(key, F.posexplode(F.split(text, "\n", -1)).alias("line", "content"))
              .select(key, "line", F.array_distinct(words(F.col("content"))).alias("words")))
-    candidates = (lines.select("*", F.explode(F.array_intersect("words", first)).alias("word"))
-                  .join(F.broadcast(index), "word")  # as long as the templates' prefixes
-                  .where((F.size("words") >= F.col("needed")) & (F.col("size") - F.col("at") >= F.col("needed"))))
-    shared = F.size(F.array_intersect("template", "words"))
-    return (candidates.where(shared >= F.col("needed"))
-            .select(key, "line", "label", (shared / F.col("size")).alias("containment")).distinct())
+    in_lines = (lines.select("*", F.explode(F.array_intersect("words", starts)).alias("word")).join(index, "word")
+                .where(possible("words")).select(key, "line", "label", "size", "needed", shared("words").alias("shared")))
+
+    # Of equally good runs the last one begins with the notice itself.
+    best = F.array_max(F.transform(F.sequence(F.lit(1), F.size("around")), lambda begin: F.struct(
+        shared(F.slice("around", begin, F.col("run"))["word"]).alias("shared"), begin.alias("begin"))))
+    in_runs = (near.select(key, F.explode(_surroundings(F.col(text), first, max(run.values()))).alias("place"))
+               .select(key, "place.*").join(index, "word")
+               .where(possible("around") & (shared(F.col("around")["word"]) >= F.col("needed")))
+               .select(key, "label", "size", "needed", "around", best.alias("best"))
+               .select(key, F.element_at("around", F.col("best.begin"))["line"].alias("line"), "label", "size", "needed",
+                       "best.shared"))
+    return (in_lines.unionByName(in_runs).where("shared >= needed")
+            .groupBy(key, "line", "label").agg(F.max(F.col("shared") / F.col("size")).alias("containment")))
 
 
 def scan(texts: DataFrame, key: str = "doc_id", text: str = "text", phrases: dict[str, str] = PHRASES,

@@ -172,10 +172,27 @@ def test_licences(spark):
     found = by_id(licenses.scan(spark.createDataFrame(rows, "doc_id long, text string")))
     assert [(p.at, p.label) for p in found[0].places] == [(3, "mit")] and found[0].notices == ["mit-release"]
     assert [(p.at, p.label) for p in found[1].places] == [(1, "cc-by"), (6, "apache")] and found[1].n_words == 8
-    assert [found[i].score for i in range(2, 7)] == [0, 0, 0, 0, 1] and found[6].notices == ["all-rights-reserved"]
+    assert [found[i].score for i in range(2, 7)] == [0, 0, 0, 1, 1]
+    assert found[5].notices == found[6].notices == ["all-rights-reserved"]
     assert (found[3].n_words, found[4].n_words, found[2].n_words) == (0, 0, 3)
 
 
+def test_licence_notices_across_lines(spark):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+           "of this software and associated documentation files (the \"Software\"), to deal\n")
+    bsd = ("Redistribution and use in source and binary forms, with or without\n"
+           "modification, are permitted provided that the following conditions are met:\n")
+    # The other texts are made up for the test.
+    framed = "/*\n * Some program\n *\n * " + mit.replace("\n", "\n *\n * ")
+    apart = "all of it " + "and more " * 9 + "\nof these rights " + "and more " * 9 + "\nare reserved"
+    one_line = "all of it " + "and more " * 9 + "of these rights are reserved"
+    rows = enumerate([mit, "Copyright\n\n" + bsd, framed, apart, one_line, mit.replace(" ", "\n")])
+    found = licenses.find_notices(spark.createDataFrame(list(rows), "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [
+        (0, 0, "mit-notice", 1.0), (1, 2, "bsd", 1.0), (2, 3, "mit-notice", 1.0), (4, 0, "all-rights-reserved", 1.0),
+        (5, 0, "mit-notice", 1.0)]
+
+
 def test_fingerprints_find_all_differences(spark):
     lines = lambda n, changed: "\n".join(f"{'q' if i < changed else 'p'}{i}" for i in range(n))
     cases = [(n, c) for n in (0, 1, 9, 40, 700) for c in {0, 1, n // 2, n} if c <= n]
