@@ -3,10 +3,10 @@
 Two ways work side by side.  Fixed phrases are looked up word by word.  Whole notices are
 found by an exact set-similarity join of blocks of a text with licence templates.  Blocks
 are the lines, and all runs of about as many words as a template has, wherever their lines
-break.  The words of each template are ordered by how many texts hold them, rarest first; a
-block that shares enough of a template must hold one of the first few (prefix filter), must
-have enough words (length filter), and must have enough of the template's words from there
-on (positional filter).  Only blocks that pass are compared in full.  All of it is SQL.
+break.  The words of all templates are ordered by how many texts hold them, rarest first; a
+block that shares enough of a template must hold one of its first few (prefix filter), and
+both must have enough words from there on in that order (positional filter).  Only blocks
+that pass are compared in full.  All of it is SQL.
 """
 
 from __future__ import annotations
@@ -38,6 +38,9 @@ CONTAINMENT = 0.9
 
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
+#: A word of a template's prefix, and what a block with it is compared by.
+_PREFIX = "word string, label string, at int, needed int, run int, template array<string>"
+
 
 def words(text: Column) -> Column:
     """Words in lower case: runs of ASCII letters, digits and characters beyond ASCII.  A
@@ -68,27 +71,41 @@ def find_phrases(texts: DataFrame, key: str = "doc_id", text: str = "text",
             .select(key, "found.n_words", "found.places"))
 
 
-def rarest_first(texts: DataFrame, text: str = "text", templates: dict[str, str] = TEMPLATES) -> dict[str, list[str]]:
-    """The distinct words of each template, those in the fewest texts first.
+def rarest_first(texts: DataFrame, text: str = "text", templates: dict[str, str] = TEMPLATES) -> list[str]:
+    """The distinct words of all templates, those in the fewest texts first.
 
     All texts are counted; what reaches the driver is one count for each template word.
     """
     known = sorted({w for template in templates.values() for w in template.split()})
     found = texts.select(F.explode(F.array_intersect(words(F.col(text)), F.array(*map(F.lit, known)))).alias("word"))
     counts = {row["word"]: row["count"] for row in found.groupBy("word").count().collect()}
-    return {label: sorted(set(template.split()), key=lambda w: (counts.get(w, 0), w))
-            for label, template in templates.items()}
+    return sorted(known, key=lambda w: (counts.get(w, 0), w))
+
+
+def candidates(blocks: DataFrame, order: list[str], prefixes: list[tuple]) -> DataFrame:
+    """Pairs of a block and a template that may share enough words.
+
+    ``words`` of a block becomes those of its words that any template has, in ``order``.
+    ``prefixes`` are rows of :data:`_PREFIX`, which are added.
+    """
+    index = blocks.sparkSession.createDataFrame(prefixes, _PREFIX)
+    first = F.array(*map(F.lit, sorted({row[0] for row in prefixes})))
+    known = blocks.withColumn("words", F.array_intersect(F.array(*map(F.lit, order)), "words"))
+    left = F.size("words") - F.array_position("words", F.col("word")) + 1
+    return (known.withColumn("word", F.explode(F.array_intersect("words", first)))
+            .join(F.broadcast(index), "word")  # as long as the templates' prefixes
+            .where(F.least(F.size("template") - F.col("at"), left) >= F.col("needed")))
 
 
 def _surroundings(text: Column, first: list[str], reach: int) -> Column:
-    """Each place of a word in ``first``, as ``(word, around)``.  ``around`` holds ``(line, word)``
-    of that word and its neighbours: every run of ``reach`` words that covers it."""
+    """For each place of a word in ``first`` the ``(line, word)`` of that word and its
+    neighbours: every run of ``reach`` words that covers it."""
     in_line = lambda content, line: F.transform(
         F.filter(words(content), lambda w: w != ""), lambda w: F.struct(line.alias("line"), w.alias("word")))
     places = lambda own: F.filter(
         F.transform(own, lambda w, i: F.when(w["word"].isin(first), i)), lambda i: i.isNotNull())
-    around = lambda own: F.transform(places(own), lambda i: F.struct(
-        own[i]["word"].alias("word"), F.slice(own, F.greatest(i - reach + 2, F.lit(1)), 2 * reach - 1).alias("around")))
+    around = lambda own: F.transform(
+        places(own), lambda i: F.slice(own, F.greatest(i - reach + 2, F.lit(1)), 2 * reach - 1))
     # The words are the argument of a lambda function, so that each text is split only once.
     return F.flatten(F.transform(F.array(F.flatten(F.transform(F.split(text, "\n", -1), in_line))), around))
 
@@ -101,33 +118,30 @@ def find_notices(texts: DataFrame, key: str = "doc_id", text: str = "text", temp
     A run is longer than its template by as much as the template may lack.  ``line`` is where
     the notice begins, counted from 0.
     """
-    ordered = rarest_first(texts, text, templates)
-    needed = {label: math.ceil(containment * len(own) - 1e-9) for label, own in ordered.items()}
-    run = {label: math.ceil(len(template.split()) / containment - 1e-9) for label, template in templates.items()}
-    prefix = [(word, label, at, len(own), needed[label], run[label], own) for label, own in ordered.items()
-              for at, word in enumerate(own[:len(own) - needed[label] + 1])]
-    index = F.broadcast(texts.sparkSession.createDataFrame(  # as long as the templates' prefixes
-        prefix, "word string, label string, at int, size int, needed int, run int, template array<string>"))
+    order, prefixes = rarest_first(texts, text, templates), []
+    for label, template in templates.items():
+        own = [w for w in order if w in template.split()]
+        needed = math.ceil(containment * len(own) - 1e-9)
+        run = math.ceil(len(template.split()) / containment - 1e-9)
+        prefixes += [(word, label, at, needed, run, own) for at, word in enumerate(own[:len(own) - needed + 1])]
     # Texts without any prefix word are left out before their lines are looked at.
-    first = sorted({row[0] for row in prefix})
-    starts = F.array(*map(F.lit, first))
-    near = texts.where(F.arrays_overlap(words(F.col(text)), starts))
+    first = sorted({row[0] for row in prefixes})
+    near = texts.where(F.arrays_overlap(words(F.col(text)), F.array(*map(F.lit, first))))
     shared = lambda block: F.size(F.array_intersect("template", block))
-    possible = lambda block: (F.size(block) >= F.col("needed")) & (F.col("size") - F.col("at") >= F.col("needed"))
 
     lines = (near.select(key, F.posexplode(F.split(text, "\n", -1)).alias("line", "content"))
-             .select(key, "line", F.array_distinct(words(F.col("content"))).alias("words")))
-    in_lines = (lines.select("*", F.explode(F.array_intersect("words", starts)).alias("word")).join(index, "word")
-                .where(possible("words")).select(key, "line", "label", "size", "needed", shared("words").alias("shared")))
+             .select(key, "line", words(F.col("content")).alias("words")))
+    in_lines = candidates(lines, order, prefixes).select(
+        key, "line", "label", "needed", F.size("template").alias("size"), shared("words").alias("shared"))
 
     # Of equally good runs the last one begins with the notice itself.
     best = F.array_max(F.transform(F.sequence(F.lit(1), F.size("around")), lambda begin: F.struct(
         shared(F.slice("around", begin, F.col("run"))["word"]).alias("shared"), begin.alias("begin"))))
-    in_runs = (near.select(key, F.explode(_surroundings(F.col(text), first, max(run.values()))).alias("place"))
-               .select(key, "place.*").join(index, "word")
-               .where(possible("around") & (shared(F.col("around")["word"]) >= F.col("needed")))
-               .select(key, "label", "size", "needed", "around", best.alias("best"))
-               .select(key, F.element_at("around", F.col("best.begin"))["line"].alias("line"), "label", "size", "needed",
+    around = (near.select(key, F.explode(_surroundings(F.col(text), first, max(row[4] for row in prefixes))).alias("around"))
+              .select(key, "around", F.col("around.word").alias("words")))
+    in_runs = (candidates(around, order, prefixes).where(shared("words") >= F.col("needed"))
+               .select(key, "label", "needed", F.size("template").alias("size"), "around", best.alias("best"))
+               .select(key, F.element_at("around", F.col("best.begin"))["line"].alias("line"), "label", "needed", "size",
                        "best.shared"))
     return (in_lines.unionByName(in_runs).where("shared >= needed")
             .groupBy(key, "line", "label").agg(F.max(F.col("shared") / F.col("size")).alias("containment")))

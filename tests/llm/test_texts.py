@@ -193,6 +193,12 @@ def test_licence_notices_across_lines(spark):
         (5, 0, "mit-notice", 1.0)]
 
 
+def test_blocks_with_too_few_template_words_are_no_candidates(spark):
+    order, prefix = ["a", "b", "c", "d"], [("a", "x", 0, 3, 4, ["a", "b", "c"])]
+    blocks = spark.createDataFrame([(0, ["c", "a", "z", "b"]), (1, ["a", "z", "y", "c"])], "id int, words array<string>")
+    assert [(r.id, r.words) for r in licenses.candidates(blocks, order, prefix).collect()] == [(0, ["a", "b", "c"])]
+
+
 def test_fingerprints_find_all_differences(spark):
     lines = lambda n, changed: "\n".join(f"{'q' if i < changed else 'p'}{i}" for i in range(n))
     cases = [(n, c) for n in (0, 1, 9, 40, 700) for c in {0, 1, n // 2, n} if c <= n]
