@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabmill.llm.batches import keyed, map_texts
-from tabmill.llm.words import mix, ngram_codes, split_words, whole_ngrams
+from tabmill.llm.words import Words, mix, ngram_codes, split_words, whole_ngrams
 
 WINDOW = 5
+#: Different words are counted among so many neighbouring ones, as their share falls with length.
+SPAN = 100
 FEWEST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 SYMBOLS = b"#*$%&|<>"
@@ -34,7 +36,8 @@ SIGNALS = {
     "duplicate_line_share": "try_divide(n_dup_lines, n_lines)",
     "repeated_word_share": "try_divide(n_repeat_words, n_words)",
     "word_length": "try_divide(word_chars, n_words) / 64",
-    "few_distinct_words": "1 - try_divide(n_distinct_words, n_words)",
+    "few_distinct_words":
+        f"1 - try_divide(n_span_distinct, least(n_words, {SPAN}) * (n_words + 1 - least(n_words, {SPAN})))",
 }
 
 _IS_SYMBOL = np.isin(np.arange(256), np.frombuffer(SYMBOLS, dtype=np.uint8))
@@ -47,14 +50,30 @@ def _line_counts(text: str | None) -> tuple[int, int]:
     return len(lines), len(lines) - len(set(lines))
 
 
+def _span_distinct(words: Words, codes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """The different words in every run of ``SPAN`` words, added up for each text; a shorter
+    text is one run."""
+    begin, place = words.first[owner], np.arange(len(codes))
+    last = begin - 1  # where the same word stood last
+    own = codes ^ mix(owner.astype(np.uint64))
+    order = np.argsort(own, kind="stable")
+    again = own[order[1:]] == own[order[:-1]]
+    last[order[1:][again]] = order[:-1][again]
+    # Each run counts a word where it has it first: such runs begin behind the last place.
+    span = np.minimum(words.counts, SPAN)[owner]
+    runs = np.minimum(place, words.first[owner + 1] - span) - np.maximum(last, place - span)
+    return np.bincount(owner, weights=np.maximum(runs, 0), minlength=len(words.counts))
+
+
 def measure(rows: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Counts that the rules use, one row per text: ``(key, n_words, word_chars,
-    n_symbols, n_lines, n_dup_lines, n_repeat_words, n_distinct_words)``.
+    n_symbols, n_lines, n_dup_lines, n_repeat_words, n_span_distinct)``.
 
     A word is in ``n_repeat_words`` if a run of five words that covers it occurs twice or
-    more in the text.  A null or empty text has only zeros.
+    more in the text.  ``n_span_distinct`` adds up the different words in each run of
+    ``SPAN`` words.  A null or empty text has only zeros.
     """
-    names = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_distinct_words"]
+    names = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_span_distinct"]
 
     def work(piece: pa.RecordBatch) -> pa.RecordBatch:
         texts = piece.column(text)
@@ -73,11 +92,10 @@ def measure(rows: DataFrame, key: str = "doc_id", text: str = "text") -> DataFra
         covered = np.zeros(len(codes), dtype=bool)
         for k in range(WINDOW):
             covered[at[count[group] > 1] + k] = True
-        distinct = np.unique(codes ^ mix(owner.astype(np.uint64)), return_index=True)[1]
         lines = np.array([_line_counts(t) for t in texts.to_pylist()], dtype=np.int64).reshape(size, 2)
         columns = [words.counts, per_text(chars), per_text(np.flatnonzero(_IS_SYMBOL[words.buffer])),
                    lines[:, 0], lines[:, 1], np.bincount(owner[covered], minlength=size),
-                   np.bincount(owner[distinct], minlength=size)]
+                   _span_distinct(words, codes, owner)]
         return pa.RecordBatch.from_arrays(
             [piece.column(key), *(pa.array(c.astype(np.int64)) for c in columns)], [key, *names])
 

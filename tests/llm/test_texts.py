@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tabmill.llm import (bpe, chat, components, extraction, fingerprints, language, licenses, near_copies, packing,
-                         quality, repeats)
+from tabmill.llm import (bpe, chat, components, extraction, fingerprints, language, licenses, near_copies,
+                         packing, quality, repeats)
 from tabmill.llm.labelled_pages import labelled_pages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -159,12 +159,22 @@ def test_quality_counts_and_cutoffs(documents, texts):
         covered = {k + j for k, run in enumerate(runs) if runs.count(run) > 1 for j in range(5)} if len(runs) < 500 else None
         assert (found[i].n_words, found[i].word_chars) == (len(words), sum(map(len, words)))
         assert covered is None or found[i].n_repeat_words == len(covered)
+        assert found[i].n_span_distinct == sum(
+            len(set(words[k:k + quality.SPAN])) for k in range(max(len(words) - quality.SPAN, 0) + 1))
     good, poor = np.array([5000, 0, 0, 3, 0]), np.array([0, 0, 9, 0, 1])
     assert quality.choose_cutoff(good, poor, 0.01, 0.05) == 1
     assert quality.choose_cutoff(good // 1000, poor, 0.01, 0.05) == 4
     assert quality.tail(0, 10, 0.5) == pytest.approx(0.5 ** 10)
 
 
+def test_share_of_distinct_words_does_not_depend_on_length(spark):
+    rng = random.Random(3)  # made-up texts, all of the same words
+    rows = [(n, " ".join(f"w{rng.randrange(1000)}" for _ in range(n))) for n in (100, 300, 10_000)]
+    measured = quality.measure(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = [row[0] for row in measured.select(F.expr(quality.SIGNALS["few_distinct_words"])).collect()]
+    assert max(found) - min(found) < 0.05
+
+
 def test_licences(spark):
     # Texts made up for the test.
     rows = [(0, "Released under the MIT License."), (1, "x CC-BY y\nsee the Apache  License"), (2, "mit licenses, gnu"),
