@@ -114,5 +114,8 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training sequences from all documents."""
-    return packing.pack(read_table(spark, data_dir, "documents"))
+    """Training sequences from all documents; copies and near copies are kept apart."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    groups = saved(near_copies.group_near_copies(documents, percent=80, size=5))
+    clusters = groups.where("n_shingles > 0").select("doc_id", F.col("component_id").alias("cluster"))
+    return packing.pack(documents.join(clusters, "doc_id", "left"), cluster="cluster")

@@ -3,7 +3,7 @@
 Best fit: the longest texts go first, each into the fullest bin that still has room for it.
 Bins are ordered by the room they have left, so the search starts at the first bin with
 enough room and goes on to the next until one is compatible: no two texts of one source and
-no two copies of one text may share a bin.  A bin carries its sources and copies as bitmaps
+no two copies or near copies of one text may share a bin.  A bin carries its sources and copies as bitmaps
 of 64 hashed values; two different ones with the same bit are kept apart as well, which costs
 a little room but never mixes what has to stay apart.
 """
@@ -60,20 +60,24 @@ def best_fit(lengths: np.ndarray, sources: np.ndarray, copies: np.ndarray, capac
 
 
 def pack(rows: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
-         capacity: int = CAPACITY) -> DataFrame:
+         capacity: int = CAPACITY, cluster: str | None = None) -> DataFrame:
     """``(sequence, n_chars, pieces)``: training sequences of at most ``capacity`` characters.
 
     ``pieces`` holds ``(key, begin, text)`` of each text or part of one.  A longer text is
     cut into parts of full capacity and a rest; nothing is left out, empty and null texts
     are empty pieces.  Texts with a null source count as one source.  Texts are dealt at
     random into groups of bounded size, so that a large source is spread over all of them.
+
+    ``cluster`` names a column that is equal for copies and near copies.  Without it, or
+    where it is null, only equal texts count as copies.
     """
+    same = F.coalesce(*([F.col(cluster).cast("string")] if cluster else []), text, F.lit(""))
     groups = 1 + rows.count() // GROUP_TEXTS
     bit = lambda *values: F.pmod(F.xxhash64(*values), F.lit(64)).cast("int")
     texts = rows.select(
         F.pmod(F.xxhash64(F.lit("group"), key), F.lit(groups)).alias("group"), F.col(key).alias("key"),
         F.coalesce(text, F.lit("")).alias("text"), bit(F.coalesce(source, F.lit(""))).alias("source"),
-        bit(F.coalesce(text, F.lit(""))).alias("copies"))
+        bit(same).alias("copies"))
     kind = T.StructType([
         T.StructField("sequence", T.LongType()), T.StructField("n_chars", T.LongType()),
         T.StructField("pieces", T.ArrayType(T.StructType([

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tabmill.llm import (bpe, chat, components, extraction, fingerprints, language, licenses, near_copies,
+from tabmill.llm import (bpe, chat, components, extraction, fingerprints, jobs, language, licenses, near_copies,
                          packing, quality, repeats)
 from tabmill.llm.labelled_pages import labelled_pages
 
@@ -71,6 +71,16 @@ def test_sequences_hold_every_text_once(documents, texts):
         i: t or "" for i, t in enumerate(texts)}
 
 
+def test_near_copies_are_in_different_sequences(spark, tmp_path):
+    # Made-up versions of one text, each from its own source, and empty texts.
+    words = [f"w{i}" for i in range(80)]
+    rows = [(i, " ".join([*words, f"end{i}"]), f"s{i}") for i in range(5)] + [(5, "", "s5"), (6, None, "s6")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = [{p.doc_id for p in row.pieces} for row in jobs.pack_documents(spark, str(tmp_path)).collect()]
+    assert sorted(i for own in found for i in own) == list(range(7))
+    assert all(len(own & set(range(5))) <= 1 and len(own & {5, 6}) <= 1 for own in found)
+
+
 def test_best_fit_takes_the_fullest_bin_with_room():
     none = np.zeros(5, dtype=np.uint64)
     assert packing.best_fit(np.array([7, 6, 3, 4, 0]), none, none, 10).tolist() == [0, 1, 0, 1, 0]
