@@ -16,7 +16,7 @@ BLOCKS = frozenset("""address article aside blockquote body button caption cente
 fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html label legend li main menu nav ol
 optgroup option p pre search section select summary table tbody td textarea tfoot th thead title tr ul""".split())
 #: Elements whose content is no text of the page.
-UNSEEN = "script|style|template|noscript|iframe|object|svg|math|canvas|audio|video"
+UNSEEN = "script|style|template|noscript|iframe|object|svg|canvas|audio|video"
 #: An open element on the left ends where one of those on the right starts.
 ENDED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option", "optgroup"}, "tr": {"tr", "tbody", "tfoot"},
@@ -25,7 +25,8 @@ ENDED_BY = {
 }
 
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<unseen>{UNSEEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=unseen)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"  # a drawing without content
+    rf"|<(?P<unseen>{UNSEEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=unseen)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)>|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL)
 _NAMES = re.compile(r"\b(?:class|id|role|data-part)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tabmill.llm import (bpe, chat, components, extraction, fingerprints, jobs, language, licenses, near_copies,
-                         packing, quality, repeats)
+                         packing, page_tree, quality, repeats)
 from tabmill.llm.labelled_pages import labelled_pages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -103,6 +103,11 @@ def test_main_text_of_pages(spark):
     assert len(found) == len(pages)
 
 
+def test_formulas_are_text_and_drawings_end_where_they_close():
+    page = "<p>a <math><mi>x</mi></math> b<svg width='9'/> c</p><svg><text>no</text></svg><p>d"
+    assert [node.text for node in page_tree.parse(page) if node.tag == "#text"] == ["a x b c", "d"]
+
+
 @pytest.mark.parametrize("common", [0, 5000])
 def test_repeats_equal_a_plain_search(documents, texts, common):
     first, split = {}, [WORD.findall(t or "") for t in texts]
