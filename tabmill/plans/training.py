@@ -76,8 +76,8 @@ def _forest_search(mf: T.ModelFrame, seed: int, n_candidates: int = 10, k: int =
     cands = S.draw(S.FOREST_GRID, n_candidates, seed)
     folded = T.fold_frame(mf.train, k, seed)
     with T.persisted(folded) as f:
-        cvm, means, stds = S.cv_search(f, lambda p: S.forest_estimator(p, seed), cands, "r2", k, parallelism, seed)
-    return cands, means, stds, cvm.bestModel, S.rank(means, True)
+        best, means, stds = S.cv_search(f, lambda p: S.forest_estimator(p, seed), cands, "r2", k, parallelism, seed)
+    return cands, means, stds, best, S.rank(means, True)
 
 
 def _boosted_search(mf: T.ModelFrame, seed: int, n_candidates: int = 30, k: int = 5, parallelism: int = 8):
@@ -85,9 +85,9 @@ def _boosted_search(mf: T.ModelFrame, seed: int, n_candidates: int = 30, k: int
     folded = T.fold_frame(mf.train, k, seed)
     n_fit = mf.sizes["train"] * (k - 1) // k
     with T.persisted(folded) as f:
-        cvm, means, stds = S.cv_search(f, lambda p: S.boosted_estimator(p, n_fit, seed), cands, "rmse", k,
+        best, means, stds = S.cv_search(f, lambda p: S.boosted_estimator(p, n_fit, seed), cands, "rmse", k,
                                        parallelism, seed)
-    return cands, means, stds, cvm.bestModel, S.rank(means, False)
+    return cands, means, stds, best, S.rank(means, False)
 
 
 def forest_search(spark: SparkSession, data_dir: str, seed: int = SEED, n_candidates: int = 10) -> DataFrame:

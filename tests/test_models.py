@@ -1,3 +1,5 @@
+from tabmill.models import pipeline, search
+from tabmill.models.training import fold_frame
 from tabmill.plans import training
 
 
@@ -8,6 +10,25 @@ def test_forest_quality_and_sizes(spark, sf001):
     assert rows["test"]["r2"] >= 0.8
 
 
+def test_search_fits_equal_candidates_once(spark, data_root, monkeypatch):
+    fitted = []
+
+    class Recorded(search.CrossValidator):
+        def fit(self, rows):
+            fitted.append((len(self.getEstimatorParamMaps()), rows.columns))
+            return super().fit(rows)
+
+    monkeypatch.setattr(search, "CrossValidator", Recorded)
+    train = training._prepare(spark, f"{data_root}/sf0.001").train
+    shape = {"n_estimators": 2, "max_features": 0.5, "min_samples_split": 2}
+    candidates = [{**shape, "max_depth": depth} for depth in (1, 40, 50)]
+    model, means, stds = search.cv_search(fold_frame(train, 2), search.forest_estimator, candidates, "r2", k=2)
+    assert fitted == [(2, ["features", "addiction_level", "fold"])]
+    assert means[1] == means[2] > means[0] and stds[1] == stds[2]
+    assert model.stages[-1].getOrDefault("maxDepth") == 30
+    assert pipeline.predict(model, train).where("prediction IS NULL").count() == 0
+
+
 def test_save_load_round_trip(spark, sf001):
     r = training.model_save_load(spark, sf001).first()
     assert r["n_scored"] == r["n_equal"] and r["signature_ok"]
