@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabmill.llm import bpe, chat, extraction, fingerprints, language, licenses, near_copies, packing, quality, repeats
+from tabmill.llm import (bpe, chat, extraction, fingerprints, language, licenses, near_copies, packing, prefix_trie,
+                         quality, repeats, spellings, url_rules)
 from tabmill.llm.labelled_pages import labelled_pages
 from tabmill.llm.storage import saved
 from tabmill.sources.tables import read_table
@@ -119,3 +120,33 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = saved(near_copies.group_near_copies(documents, percent=80, size=5))
     clusters = groups.where("n_shingles > 0").select("doc_id", F.col("component_id").alias("cluster"))
     return packing.pack(documents.join(clusters, "doc_id", "left"), cluster="cluster")
+
+
+#: Which hosts and paths to take or to leave out: verdict, host, path.
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
+
+
+def judge_page_urls(spark: SparkSession, data_dir: str, rules: list[tuple[str, str, str]] | None = None) -> DataFrame:
+    """Which web pages may be used, going by their URLs alone."""
+    listed = spark.createDataFrame(URL_RULES if rules is None else rules, "verdict string, host string, path string")
+    return url_rules.judge_urls(read_table(spark, data_dir, "pages"), listed)
+
+
+def describe_prefixes(conversations: DataFrame) -> DataFrame:
+    """The tree of conversation beginnings, and the bytes of text that sharing them would save."""
+    return prefix_trie.prefix_trie(conversations).select(
+        F.col("conversation").alias("conv_id"), "depth", F.col("parent").alias("parent_conv_id"),
+        F.col("members").alias("n_convs"), F.col("children").alias("n_children"), F.col("leaves").alias("n_leaves"),
+        F.col("saving").alias("saved_tokens"), "ends_sha256")
+
+
+def group_words(documents: DataFrame, least_letters: int = 7, least_count: int = 2) -> DataFrame:
+    """Spelling variants among the longer words that occur repeatedly, with their usual form."""
+    words = spellings.count_words(documents, least=least_letters).where(F.col("n") >= least_count)
+    return spellings.group_spellings(words).select("word", "form", "root", "n", "n_near", "form_n")
