@@ -8,6 +8,7 @@ exact on a tree) gives every text node its probability given the whole page.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -19,13 +20,17 @@ from tabmill.llm.batches import keyed, map_texts
 from tabmill.llm.page_tree import Node, parse
 
 OTHER, MAIN = 0, 1
+#: Four words at least, then a mark that ends a sentence.
+_SENTENCE = re.compile(r"(?:\S+\s+){3}\S*[.!?\u2026\u3002]")
 
 
 def evidence(node: Node) -> list[str]:
-    """What a node shows: its tag and names, or whether its text is mostly links."""
+    """What a node shows: its tag and names, or whether its text is mostly links and reads
+    like a sentence."""
     if node.tag != "#text":
         return [f"tag {node.tag}", *(f"name {n}" for n in dict.fromkeys(node.names))]
-    return ["mostly links" if 2 * node.linked > len(node.text) else "few links"]
+    links = "mostly links" if 2 * node.linked > len(node.text) else "few links"
+    return [f"text {links}", f"text {'with' if _SENTENCE.search(node.text) else 'without'} a sentence"]
 
 
 @dataclass
@@ -98,7 +103,7 @@ def train(pages: Iterable[str]) -> PageModel:
             seen.update((e, pair) for e in evidence(node))
     count = {p: totals[False, p] + totals[True, p] for p in pairs}
     follows = tuple((count[p] + 0.5) / (count[p[0], OTHER] + count[p[0], MAIN] + 1) for p in pairs)
-    shows = {e: tuple((seen[e, p] + 1) / (totals[e.endswith(" links"), p] + 2) for p in pairs)
+    shows = {e: tuple((seen[e, p] + 1) / (totals[e.startswith("text "), p] + 2) for p in pairs)
              for e in sorted({e for e, _ in seen})}
     return PageModel(follows, shows)
 

@@ -56,6 +56,9 @@ BODIES = [
     "<div><p>First.</p><p>Then the committee voted, and the plan for the new library was accepted by a wide margin.</p>"
     "</div><section><h3>Costs</h3><p>The council pays a third.</p></section><figure><figcaption>The old hall</figcaption>"
     "</figure>",
+    "<h1><a href='/ferry'>The ferry runs again</a></h1><p>From May on it crosses the lake every hour.</p>",
+    "<h2><a href='/tools'>Tools</a></h2><ul><li><a href='/saw'>A saw</a></li><li>Twenty nails</li><li><a href='/rope'>Rope</a>"
+    "</li></ul>",
 ]
 
 
@@ -77,3 +80,8 @@ def labelled_pages() -> Iterator[str]:
     for k, body in zip(range(0, len(OTHER), 4), BODIES):
         parts = [element(*part, ' data-part="other"') for part in OTHER[k:k + 3]]
         yield f"<html><head><title>Notes</title></head>{element('body', parts[0] + body + ''.join(parts[1:]), MAIN_PART)}"
+    for body in BODIES:  # pages with nothing but their text
+        yield f"<html><head><title>Notes</title></head>{element('body', body, MAIN_PART)}</html>"
+    for body in BODIES * 2:  # pages with nothing but their text
+        yield f"<html><head><title>Notes</title></head>{element('body', body, MAIN_PART)}</html>"
+        yield f"<html>{element('body', f'<div>{body}</div>', MAIN_PART)}</html>"

@@ -35,15 +35,21 @@ _FOLD[[*range(0x00, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = 0x20  # di
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed n-grams of all texts, and where each text's n-grams begin and end."""
+    """Hashed n-grams of all texts, and where each text's n-grams begin and end.  Behind its
+    end a text counts as blank, whatever follows it in the batch."""
     buffer, offsets = text_buffer(texts)
-    folded = _FOLD[buffer]
-    size = len(folded)
+    size = len(buffer)
+    folded = np.full(size + max(NGRAM_SIZES), 0x20, dtype=np.uint32)
+    folded[:size] = _FOLD[buffer]
     found = np.zeros((size, len(NGRAM_SIZES)), dtype=np.uint16)
     run = np.zeros(size, dtype=np.uint32)
     for k in range(max(NGRAM_SIZES)):
-        run[:size - k] = (run[:size - k] << np.uint32(8)) | folded[k:]
-        if k + 1 in NGRAM_SIZES:  # n-grams that reach into the next text are a few of many
+        letters = folded[k:k + size].copy()
+        for back in range(1, k + 1):
+            last = offsets[1:] - back
+            letters[last[last >= offsets[:-1]]] = 0x20
+        run = (run << np.uint32(8)) | letters
+        if k + 1 in NGRAM_SIZES:
             mixed = (run ^ np.uint32(k * 0x9E3779B1 % (1 << 32))) * np.uint32(0x85EBCA6B)
             mixed ^= mixed >> np.uint32(15)
             found[:, NGRAM_SIZES.index(k + 1)] = (mixed * np.uint32(0xC2B2AE35)) >> np.uint32(32 - TABLE_BITS)

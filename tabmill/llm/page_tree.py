@@ -27,10 +27,11 @@ ENDED_BY = {
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"  # a drawing without content
     rf"|<(?P<unseen>{UNSEEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=unseen)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)>|<[!?/][^>]*>",
+    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)>|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL)
 _NAMES = re.compile(r"\b(?:class|id|role|data-part)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _WORDS = re.compile(r"[a-z]+")
+_BODY = re.compile(r"<body\b", re.IGNORECASE)
 
 
 @dataclass
@@ -44,7 +45,10 @@ class Node:
 
 def parse(page: str) -> list[Node]:
     """The nodes of a page, parents before children and in page order.  Node 0 is the page
-    itself; text nodes have the tag ``#text`` and at least one visible character."""
+    itself; text nodes have the tag ``#text`` and at least one visible character.  A page
+    that names no body is all body."""
+    if not _BODY.search(page):
+        page = f"<body>{page}"
     nodes, path = [Node(-1, "#page")], [0]
     parts: list[str] = []
     in_link, linked = False, 0

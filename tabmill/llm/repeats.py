@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabmill.llm.batches import map_texts, pieces, ranges
+from tabmill.llm.storage import written
 from tabmill.llm.words import Words, ngram_codes, split_words, whole_ngrams
 
 #: Words that have to repeat in a row.
@@ -70,26 +71,26 @@ def _array(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate([*parts, np.zeros(0, dtype=kind)]), np.array([len(p) for p in parts], dtype=np.int64)
 
 
-def _report_groups(rows: DataFrame, buckets: int) -> DataFrame:
+def _report_groups(blocks: DataFrame, buckets: int) -> DataFrame:
     """``(bucket, block, groups, several)``: the groups in each block, and whether more than
     one of its texts has them."""
+    schema = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("groups", pa.binary()), ("several", pa.binary())])
 
-    def work(piece: pa.RecordBatch) -> pa.RecordBatch:
-        suffixes = Suffixes(piece.column("text"))
-        order = np.argsort(suffixes.group, kind="stable")
-        group, owner = suffixes.group[order], suffixes.owner[order]
-        first = np.flatnonzero(np.r_[True, group[1:] != group[:-1]][:len(group)])
-        several = (np.minimum.reduceat(owner, first) != np.maximum.reduceat(owner, first)) if len(first) else first
-        group = group[first]
-        found = [(b, group[at].tobytes(), several[at].astype(bool).tobytes())
-                 for b, at in _by_bucket(_buckets(group, buckets), buckets)]
-        block = piece.column("id")[0].as_py()
-        return pa.RecordBatch.from_pydict(
-            {"bucket": [b for b, *_ in found], "block": [block] * len(found), "groups": [g for _, g, _ in found],
-             "several": [s for *_, s in found]},
-            schema=pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("groups", pa.binary()), ("several", pa.binary())]))
-
-    return map_texts(rows, "text", work, "bucket int, block long, groups binary, several binary")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, _, texts in _unpack(batches):
+            suffixes = Suffixes(texts)
+            order = np.argsort(suffixes.group, kind="stable")
+            group, owner = suffixes.group[order], suffixes.owner[order]
+            first = np.flatnonzero(np.r_[True, group[1:] != group[:-1]][:len(group)])
+            several = (np.minimum.reduceat(owner, first) != np.maximum.reduceat(owner, first)) if len(first) else first
+            group = group[first]
+            found = [(b, group[at].tobytes(), several[at].astype(bool).tobytes())
+                     for b, at in _by_bucket(_buckets(group, buckets), buckets)]
+            yield pa.RecordBatch.from_pydict(
+                {"bucket": [b for b, *_ in found], "block": [block] * len(found), "groups": [g for _, g, _ in found],
+                 "several": [s for *_, s in found]}, schema=schema)
+
+    return blocks.mapInArrow(run, "bucket int, block long, groups binary, several binary")
 
 
 def _repeated_groups(reports: DataFrame, common: int) -> DataFrame:
@@ -252,8 +253,10 @@ def remove_repeats(rows: DataFrame, key: str = "doc_id", text: str = "text", com
     texts = rows.select(F.col(key).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // GROUP_BYTES
-    blocks = _pack(texts)
-    repeated = _repeated_groups(_report_groups(texts, buckets), common).groupBy("block").agg(
+    # Blocks go by their first text.  All steps read one stored copy, as the rows may come in
+    # another order when they are computed again; dealt out once, it serves both joins.
+    blocks = written(_pack(texts))[0].repartition("block")
+    repeated = _repeated_groups(_report_groups(blocks, buckets), common).groupBy("block").agg(
         F.collect_list("groups").alias("groups"), F.collect_list("common").alias("common"))
     repeats = _find_repeats(_send_suffixes(blocks.join(repeated, "block"), buckets)).groupBy("block").agg(
         F.collect_list("repeats").alias("repeats"), F.collect_list("firsts").alias("firsts"))

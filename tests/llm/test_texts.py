@@ -103,6 +103,21 @@ def test_main_text_of_pages(spark):
     assert len(found) == len(pages)
 
 
+@pytest.mark.parametrize("page, text", {
+    "<article><ul><li><a href=/x>linked item</a></li><li>two</li></ul></article>": "linked item\ntwo",
+    "<article><h2><a href=/x>Linked heading</a></h2><p>And a paragraph after it.</p></article>":
+        "Linked heading\nAnd a paragraph after it.",
+    "<body><h1>Title</h1><p>Some text here.</p></body>": "Title\nSome text here.",
+    "<h1>Title</h1><p>Some text here.</p>": "Title\nSome text here.",
+    "<body><nav><a href=/>Home</a></nav><h1>Title</h1><p>Some text here.</p><footer>Imprint</footer>": "Title\nSome text here.",
+    "<article><p>Cut off." + "<img" + " a='b'" * 2000: "Cut off.",
+}.items())
+def test_links_bare_pages_and_truncated_tags(page, text):
+    # Pages made up for the test.
+    found = extraction.main_text(page, extraction.train(labelled_pages()))
+    assert found == text or ("<img" in page and found.startswith(text))
+
+
 def test_formulas_are_text_and_drawings_end_where_they_close():
     page = "<p>a <math><mi>x</mi></math> b<svg width='9'/> c</p><svg><text>no</text></svg><p>d"
     assert [node.text for node in page_tree.parse(page) if node.tag == "#text"] == ["a x b c", "d"]
@@ -123,6 +138,12 @@ def test_repeats_equal_a_plain_search(documents, texts, common):
             assert found[i].text == (texts[i] or "")
 
 
+def test_repeats_do_not_depend_on_the_order_of_rows(documents):
+    rows = documents.select("doc_id", "text")
+    shuffled = rows.mapInPandas(lambda parts: (part.sample(frac=1) for part in parts), rows.schema)
+    assert by_id(repeats.remove_repeats(shuffled)) == by_id(repeats.remove_repeats(documents))
+
+
 @pytest.mark.parametrize("block", [256, 3])
 def test_near_copies_equal_a_plain_search(spark, documents, texts, monkeypatch, block):
     monkeypatch.setattr(near_copies, "BLOCK_TEXTS", block)
@@ -166,6 +187,13 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert language.identify(rows, nothing).where("language <> 'und'").count() == 0
 
 
+def test_language_depends_on_the_text_alone(spark, sf001):
+    documents = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang", F.substring_index("text", " ", 2).alias("text"))
+    model = language.train(documents)
+    one_by_one = by_id(language.identify(documents.repartition(40), model))
+    assert by_id(language.identify(documents.orderBy(F.desc("text")).coalesce(1), model)) == one_by_one
+
+
 def test_quality_counts_and_cutoffs(documents, texts):
     found = by_id(quality.measure(documents))
     for i, text in enumerate(texts):
