@@ -25,6 +25,8 @@ from tabmill.schema import LABEL, MODEL_INPUTS
 from tabmill.workspace import checkpoint_dir
 
 KEEP = ["response_id", "ingested_at"]
+#: Rows that one task of a tree learner takes.
+PARTITION_ROWS = 50_000
 
 
 @dataclass
@@ -55,6 +57,12 @@ def model_frame(survey: DataFrame, seed: int = 42, fractions=(0.6, 0.2)) -> Mode
     return ModelFrame(parts, sizes)
 
 
+def spread(df: DataFrame, n: int) -> DataFrame:
+    """``df`` in as many partitions as ``n`` rows keep busy.  A tree learner runs a job for
+    each level of its trees, so small data in many tasks mostly waits."""
+    return df.repartition(max(1, n // PARTITION_ROWS))
+
+
 @contextmanager
 def persisted(df: DataFrame):
     """Keep ``df`` in memory (spilling to disk) for the block, then release it."""

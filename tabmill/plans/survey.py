@@ -15,7 +15,8 @@ from tabmill.functions.codes import gender_code, missing, purpose_code
 from tabmill.operators import encode, metrics, profile, split
 from tabmill.operators.encode import label_encode, preprocess
 from tabmill.schema import CATEGORICAL, LABEL, NUMERIC_FEATURES
-from tabmill.sources.tables import (overwrite_table, read_table, register_external, table_exists,
+from tabmill.sources.keyed_tables import create_keyed_table, merge_by_key
+from tabmill.sources.tables import (discard_table, overwrite_table, read_table, register_location, table_exists,
                                     unique_table_name)
 from tabmill.workspace import Workspace
 
@@ -54,7 +55,7 @@ def register_survey(spark: SparkSession, data_dir: str) -> str:
     """Register the survey Parquet data as ``<db>.survey_responses``; returns the name."""
     ws = Workspace(spark)
     name = ws.table(SURVEY)
-    register_external(spark, name, f"{data_dir.rstrip('/')}/{SURVEY}.parquet")
+    register_location(spark, name, f"{data_dir.rstrip('/')}/{SURVEY}.parquet")
     return name
 
 
@@ -74,6 +75,7 @@ def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     equal_rows = multiset_equal(back, src)
     schema_equal = [(f.name, f.dataType) for f in back.schema.fields] == [
         (f.name, f.dataType) for f in src.schema.fields]
+    discard_table(spark, name)
     return spark.createDataFrame([(n_first, n_second, n_read, equal_rows, schema_equal)],
                                  "n_first bigint, n_second bigint, n_read bigint, equal_rows boolean, "
                                  "schema_equal boolean")
@@ -367,33 +369,40 @@ def latest_snapshot(df: DataFrame, on_conflict: str = "resolve") -> DataFrame:
     row = F.struct(*[F.col(c) for c in cols])
     best = df.groupBy("response_id").agg(F.max(F.struct(key.alias("k"), row.alias("r"))).alias("b"))
     if on_conflict == "fail":
-        keyed = df.select("response_id", key.alias("k"), row.alias("r"))
-        tops = keyed.join(best.select("response_id", F.col("b.k").alias("k")), ["response_id", "k"], "left_semi")
-        bad = tops.groupBy("response_id").agg(F.count_distinct(F.xxhash64("r")).alias("d")).where(
-            F.col("d") > 1).limit(1).collect()
-        if bad:
-            raise ValueError(f"conflicting rows tie for response_id {bad[0]['response_id']}")
+        tied = snapshot_ties(df).first()
+        if tied:
+            raise ValueError(f"conflicting rows tie for response_id {tied['response_id']}")
     elif on_conflict != "resolve":
         raise ValueError(f"unknown on_conflict {on_conflict!r}")
     return best.select("b.r.*")
 
 
+def snapshot_ties(df: DataFrame) -> DataFrame:
+    """Ids whose newest rows differ although upload, submission and label are the same."""
+    newest = F.struct(*_snapshot_order(df))
+    distinct = df.groupBy("response_id", newest.alias("newest")).agg(
+        (F.min(F.xxhash64(*df.columns)) != F.max(F.xxhash64(*df.columns))).alias("tied"))
+    return distinct.groupBy("response_id").agg(F.max_by("tied", "newest").alias("tied")).where("tied").select("response_id")
+
+
+def merge_snapshot(batch: DataFrame, table: str) -> None:
+    """Merge a batch of survey rows into the stored snapshot.  After any batches, in any
+    order, the table equals the snapshot of all their rows."""
+    merge_by_key(batch, table, "response_id", lambda stored, rows: latest_snapshot(stored.unionByName(rows)))
+
+
 def survey_latest_snapshot(spark: SparkSession, data_dir: str, on_conflict: str = "resolve") -> DataFrame:
-    return latest_snapshot(survey(spark, data_dir), on_conflict)
-
-
-def upsert_snapshot(spark: SparkSession, batch: DataFrame, table: str) -> DataFrame:
-    """Merge one batch into the stored snapshot table by response_id and return
-    the new snapshot (written to a fresh table generation, then swapped in)."""
-    if table_exists(spark, table):
-        current = spark.table(table)
-        merged = latest_snapshot(current.unionByName(batch))
-    else:
-        merged = latest_snapshot(batch)
-    staged = table + "_next"
-    overwrite_table(merged, staged)
-    overwrite_table(spark.table(staged), table)
-    return spark.table(table)
+    """The current row of every answer sheet: the earlier batches are stored as one, the
+    newest batch is merged into them as each week's is.  Ids whose newest rows tie and yet
+    differ are written to a table."""
+    ws = Workspace(spark)
+    rows = survey(spark, data_dir)
+    last = rows.agg(F.max("ingested_at")).first()[0]
+    name = ws.table("survey_snapshot")
+    overwrite_table(snapshot_ties(rows), ws.table("survey_snapshot_ties"))
+    create_keyed_table(latest_snapshot(rows.where(F.col("ingested_at") < F.lit(last)), on_conflict), name, "response_id")
+    merge_snapshot(rows.where(F.col("ingested_at") >= F.lit(last)), name)
+    return spark.table(name)
 
 
 def latest_snapshot_by_label(df: DataFrame) -> DataFrame:

@@ -6,6 +6,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from tabmill.functions.codes import missing
 from tabmill.models import pipeline as P
 from tabmill.models import search as S
 from tabmill.models import training as T
+from tabmill.models import trials as R
 from tabmill.models.registry import Registry, new_run_id
 from tabmill.operators import metrics, split
 from tabmill.operators.encode import preprocess
@@ -72,31 +76,50 @@ def kfold_cv_metrics(spark: SparkSession, data_dir: str, seed: int = SEED, k: in
                                  "fold int, n_fit bigint, n_eval bigint, rmse double, r2 double")
 
 
-def _forest_search(mf: T.ModelFrame, seed: int, n_candidates: int = 10, k: int = 5, parallelism: int = 8):
-    cands = S.draw(S.FOREST_GRID, n_candidates, seed)
-    folded = T.fold_frame(mf.train, k, seed)
-    with T.persisted(folded) as f:
-        best, means, stds = S.cv_search(f, lambda p: S.forest_estimator(p, seed), cands, "r2", k, parallelism, seed)
-    return cands, means, stds, best, S.rank(means, True)
+def trials_table(ws: Workspace) -> str:
+    """Where this library's own searches record their trials."""
+    return ws.table("search_trials_log")
 
 
-def _boosted_search(mf: T.ModelFrame, seed: int, n_candidates: int = 30, k: int = 5, parallelism: int = 8):
-    cands = S.draw(S.BOOSTED_GRID, n_candidates, seed)
-    folded = T.fold_frame(mf.train, k, seed)
+def tune(spark: SparkSession, data_dir: str, mf: T.ModelFrame, kind: str, seed: int = SEED,
+         n_candidates: int | None = None, k: int = 5) -> tuple[list[dict], R.Result, PipelineModel]:
+    """Search for the best ``forest`` (by R²) or ``boosted`` trees (by RMSE) on the training
+    split and refit the winner on all of it.
+
+    Scores and the refitted model are stored as they come, so a search that was interrupted
+    or is asked for again only does what is missing.
+    """
+    if kind not in ("forest", "boosted"):
+        raise ValueError(f"unknown model type {kind!r}; use 'boosted' or 'forest'")
+    ws = Workspace(spark)
     n_fit = mf.sizes["train"] * (k - 1) // k
-    with T.persisted(folded) as f:
-        best, means, stds = S.cv_search(f, lambda p: S.boosted_estimator(p, n_fit, seed), cands, "rmse", k,
-                                       parallelism, seed)
-    return cands, means, stds, best, S.rank(means, False)
+    if kind == "forest":
+        cands = S.draw(S.FOREST_GRID, n_candidates or 10, seed)
+        search = R.Search(cands, lambda c: S.forest_estimator(c, seed), "r2", k)
+    else:
+        cands = S.draw(S.BOOSTED_GRID, n_candidates or 30, seed)
+        search = R.Search(cands, lambda c: S.boosted_estimator(c, n_fit, seed), "rmse", k)
+    prepare = PipelineModel(P.build(search.estimator(cands[0])).getStages()[:-1])
+    folded = prepare.transform(T.fold_frame(mf.train, k, seed)).select(P.FEATURES, LABEL, "fold")
+    first_id = (read_table(spark, data_dir, "search_trials").agg(F.max("trial_id")).first()[0] or 0) + 1
+    with T.persisted(folded) as rows:
+        result = R.run_search(spark, rows, search, trials_table(ws), first_id)
+        path = ws.path("models", f"search_{result.run_id}")
+        try:
+            return cands, result, PipelineModel.load(path)
+        except (PySparkException, Py4JJavaError):  # not refitted yet
+            best = search.estimator(cands[result.best]).fit(rows)
+    model = PipelineModel([*prepare.stages, best])
+    model.write().overwrite().save(path)
+    return cands, result, model
 
 
 def forest_search(spark: SparkSession, data_dir: str, seed: int = SEED, n_candidates: int = 10) -> DataFrame:
     """10 forest candidates from the 180-point grid, each scored by mean 5-fold
     R² on the training split; the best is refitted on the whole split."""
-    mf = _prepare(spark, data_dir, seed)
-    cands, means, stds, _, ranks = _forest_search(mf, seed, n_candidates)
+    cands, found, _ = tune(spark, data_dir, _prepare(spark, data_dir, seed), "forest", seed, n_candidates)
     rows = [(i, c["n_estimators"], min(c["max_depth"], P.MAX_TREE_DEPTH), float(c["max_features"]),
-             c["min_samples_split"], means[i], stds[i], ranks[i]) for i, c in enumerate(cands)]
+             c["min_samples_split"], found.means[i], found.deviations[i], found.ranks[i]) for i, c in enumerate(cands)]
     return spark.createDataFrame(rows, "candidate int, n_estimators int, max_depth int, max_features double, "
                                        "min_samples_split int, mean_r2 double, std_r2 double, rank int")
 
@@ -104,25 +127,28 @@ def forest_search(spark: SparkSession, data_dir: str, seed: int = SEED, n_candid
 def boosted_search(spark: SparkSession, data_dir: str, seed: int = SEED, n_candidates: int = 30) -> DataFrame:
     """30 boosted candidates from the 14,580-point grid, each scored by mean
     5-fold RMSE on the training split; the best is refitted on the whole split."""
-    mf = _prepare(spark, data_dir, seed)
-    cands, means, stds, _, ranks = _boosted_search(mf, seed, n_candidates)
+    cands, found, _ = tune(spark, data_dir, _prepare(spark, data_dir, seed), "boosted", seed, n_candidates)
+    error = lambda mean: None if mean is None else -mean
     rows = [(i, c["max_depth"], float(c["learning_rate"]), c["n_estimators"], float(c["gamma"]),
              float(c["subsample"]), float(c["colsample_bytree"]), float(c["reg_alpha"]), float(c["reg_lambda"]),
-             means[i], stds[i], ranks[i]) for i, c in enumerate(cands)]
+             error(found.means[i]), found.deviations[i], found.ranks[i]) for i, c in enumerate(cands)]
     return spark.createDataFrame(rows, "candidate int, max_depth int, learning_rate double, n_estimators int, "
                                        "gamma double, subsample double, colsample_bytree double, reg_alpha double, "
                                        "reg_lambda double, mean_rmse double, std_rmse double, rank int")
 
 
-def _tune(mf: T.ModelFrame, model_type: str, seed: int):
-    if model_type == "forest":
-        cands, means, _, best, ranks = _forest_search(mf, seed)
-    elif model_type == "boosted":
-        cands, means, _, best, ranks = _boosted_search(mf, seed)
-    else:
-        raise ValueError(f"unknown model type {model_type!r}; use 'boosted' or 'forest'")
-    winner = cands[ranks.index(1)]
-    return best, winner
+def search_trials_append(spark: SparkSession, data_dir: str, kind: str = "forest", seed: int = SEED,
+                         n_candidates: int | None = None) -> DataFrame:
+    """All recorded search trials: those of the given table, unchanged, and those of this
+    library's search of ``kind``, which is run first if it hasn't been."""
+    _, found, _ = tune(spark, data_dir, _prepare(spark, data_dir, seed), kind, seed, n_candidates)
+    own = spark.table(trials_table(Workspace(spark))).where(F.col("run_id") == found.run_id)
+    return read_table(spark, data_dir, "search_trials").unionByName(own)
+
+
+def _tune(spark: SparkSession, data_dir: str, mf: T.ModelFrame, model_type: str, seed: int):
+    cands, found, best = tune(spark, data_dir, mf, model_type, seed)
+    return best, cands[found.best]
 
 
 def _params(winner: dict, mf: T.ModelFrame, model_type: str, seed: int) -> dict:
@@ -138,7 +164,7 @@ def train_and_report(spark: SparkSession, data_dir: str, model_type: str = "boos
         raise ValueError(f"unknown model type {model_type!r}; use 'boosted' or 'forest'")
     mf = _prepare(spark, data_dir, seed)
     with T.persisted(mf.df) as frame:
-        best, winner = _tune(mf, model_type, seed)
+        best, winner = _tune(spark, data_dir, mf, model_type, seed)
         rows = T.split_report(best, frame).collect()
     params = _params(winner, mf, model_type, seed)
     return spark.createDataFrame([(*r, params) for r in _ordered_report(rows)],
@@ -152,7 +178,7 @@ def model_type_comparison(spark: SparkSession, data_dir: str, seed: int = SEED)
     out = {}
     with T.persisted(mf.df) as frame:
         for kind in ("forest", "boosted"):
-            best, _ = _tune(mf, kind, seed)
+            best, _ = _tune(spark, data_dir, mf, kind, seed)
             r = [x for x in T.split_report(best, frame.where(F.col("split") == "val")).collect()][0]
             out[kind] = (r["n"], r["rmse"], r["r2"])
     chosen = "boosted" if out["boosted"][1] <= out["forest"][1] else "forest"
@@ -172,7 +198,7 @@ def retrain(spark: SparkSession, data_dir: str, model_type: str, model_name: str
     run_id = new_run_id()
     mf = _prepare(spark, data_dir, seed)
     with T.persisted(mf.df) as frame:
-        best, winner = _tune(mf, model_type, seed)
+        best, winner = _tune(spark, data_dir, mf, model_type, seed)
         rows = T.split_report(best, frame).collect()
         sig = P.signature(frame)
         path = ws.path("models", run_id)

@@ -78,4 +78,28 @@ CSV_HEADER = [
 CSV_STRING_COLUMNS = {"gender", "school_grade", "phone_usage_purpose"}
 CSV_OUTPUT_COLUMNS = ["response_id"] + [h.lower() for h in CSV_HEADER[1:]]
 
+# Header names (lower case) that differ from the column they hold.  The uploaded files carry
+# each of the last two columns under the other one's name.
+CSV_FIELD_NAMES = {
+    "response_id": "id",
+    "phone_usage_purpose": "time_on_education",
+    "time_on_education": "phone_usage_purpose",
+}
+
 ALIAS_LATEST = "latest-model"
+
+# The survey table, in column order.
+SURVEY_TYPES = {
+    "response_id": "bigint",
+    "school_id": "bigint",
+    "submitted_at": "timestamp",
+    "ingested_at": "timestamp",
+    "age": "double",
+    "gender": "string",
+    "school_grade": "string",
+    **{c: "double" for c in NUMERIC_FEATURES[1:]},
+    "phone_usage_purpose": "string",
+    "addiction_level": "double",
+    "remarks": "string",
+}
+SURVEY_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in SURVEY_TYPES.items())

@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 CATALOG = "spark_catalog"
 
@@ -42,42 +43,72 @@ def table_location(spark: SparkSession, name: str) -> str:
     return f"{root}/{db}.db/{table}"
 
 
-def register_location(spark: SparkSession, name: str, path: str) -> None:
-    # External table over the written folder: dropping it never deletes data,
-    # and the catalog entry is rebuilt so a changed schema is picked up.
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+def _current(spark: SparkSession, name: str) -> dict[str, str]:
+    """Storage facts of an existing table, such as ``Type`` and ``Location``."""
+    return {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+
+
+def register_location(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
+    """Let the table ``name`` consist of the files at ``path``.
+
+    An existing table with the same columns changes over in one step.  With other columns
+    its entry is made anew; the files of both versions stay.  A table whose files belong to
+    the catalog is refused, because they would be deleted with its entry.
+    """
+    if table_exists(spark, name):
+        if _current(spark, name).get("Type") == "MANAGED":
+            raise ValueError(f"{name} exists and its files belong to the catalog")
+        if spark.table(name).schema == spark.read.format(fmt).load(path).schema:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+            return
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
 
 
 def overwrite_table(df: DataFrame, name: str) -> None:
     """Create ``name`` or replace its whole content with ``df``.
 
-    The rows are written to the table's folder first and the catalog entry
-    points at it, so a rerun in a new session replaces the same table.
+    The rows go into a new folder, and only when all are written does the table change over
+    to it.  If the job fails before, the table is as it was; readers of the earlier content
+    can finish.  Folders of earlier contents stay until their owner removes them.
     """
-    spark = df.sparkSession
-    path = table_location(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    register_location(spark, name, path)
+    path = f"{table_location(df.sparkSession, name)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    register_location(df.sparkSession, name, path)
 
 
 def append_table(df: DataFrame, name: str) -> None:
     """Append ``df`` to ``name`` (created on first use)."""
     spark = df.sparkSession
-    path = table_location(spark, name)
-    df.write.mode("append").parquet(path)
-    register_location(spark, name, path)
-
-
-def table_scan(spark: SparkSession, name: str) -> DataFrame:
-    """Read a catalog table by its (three-part) name."""
+    if table_exists(spark, name):
+        df.write.mode("append").parquet(_current(spark, name)["Location"])
+        spark.catalog.refreshTable(name)
+    else:
+        path = table_location(spark, name)
+        df.write.mode("append").parquet(path)
+        register_location(spark, name, path)
+
+
+def stored_table(spark: SparkSession, name: str, schema: str) -> DataFrame:
+    """The table ``name``, which is only ever appended to; empty if nothing was yet.  Its
+    rows are found again by a session whose catalog has forgotten the table."""
+    if not table_exists(spark, name):
+        path = table_location(spark, name)
+        try:
+            spark.read.schema(schema).parquet(path)
+        except AnalysisException:
+            return spark.createDataFrame([], schema)
+        register_location(spark, name, path)
     return spark.table(name)
 
 
-def register_external(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
-    """Point catalog table ``name`` at existing files (no data is copied)."""
+def discard_table(spark: SparkSession, name: str) -> None:
+    """Remove a table with its files.  Only for a table that the same job made under a
+    :func:`unique_table_name`."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(table_location(spark, name))
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:

@@ -1,6 +1,13 @@
-from tabmill.models import pipeline, search
+import itertools
+
+import pytest
+from pyspark.ml import PipelineModel
+
+from tabmill.models import pipeline, search, trials
 from tabmill.models.training import fold_frame
 from tabmill.plans import training
+from tabmill.sources.tables import unique_table_name
+from tabmill.workspace import Workspace
 
 
 def test_forest_quality_and_sizes(spark, sf001):
@@ -10,23 +17,62 @@ def test_forest_quality_and_sizes(spark, sf001):
     assert rows["test"]["r2"] >= 0.8
 
 
-def test_search_fits_equal_candidates_once(spark, data_root, monkeypatch):
-    fitted = []
+def small_search(fitted, stop_after=None):
+    """Three candidates on two folds; the last two are equal, as trees have a largest depth."""
+    started = itertools.count()
 
-    class Recorded(search.CrossValidator):
-        def fit(self, rows):
-            fitted.append((len(self.getEstimatorParamMaps()), rows.columns))
-            return super().fit(rows)
+    def estimator(candidate):
+        made = search.forest_estimator(candidate)
 
-    monkeypatch.setattr(search, "CrossValidator", Recorded)
-    train = training._prepare(spark, f"{data_root}/sf0.001").train
+        class Recorded(type(made)):
+            def fit(self, rows):
+                if stop_after is not None and next(started) >= stop_after:
+                    raise KeyboardInterrupt
+                fitted.append(rows.columns)
+                return super().fit(rows)
+        made.__class__ = Recorded
+        return made
     shape = {"n_estimators": 2, "max_features": 0.5, "min_samples_split": 2}
-    candidates = [{**shape, "max_depth": depth} for depth in (1, 40, 50)]
-    model, means, stds = search.cv_search(fold_frame(train, 2), search.forest_estimator, candidates, "r2", k=2)
-    assert fitted == [(2, ["features", "addiction_level", "fold"])]
-    assert means[1] == means[2] > means[0] and stds[1] == stds[2]
-    assert model.stages[-1].getOrDefault("maxDepth") == 30
-    assert pipeline.predict(model, train).where("prediction IS NULL").count() == 0
+    return trials.Search([{**shape, "max_depth": depth} for depth in (1, 40, 50)], estimator, "r2", folds=2)
+
+
+def test_stopped_search_goes_on_and_is_recorded_once(spark, data_root):
+    mf = training._prepare(spark, f"{data_root}/sf0.001")
+    prepare = PipelineModel(pipeline.build(pipeline.forest()).getStages()[:-1])
+    rows = prepare.transform(fold_frame(mf.train, 2)).select("features", "addiction_level", "fold").cache()
+    table = lambda name: Workspace(spark).table(unique_table_name(name))
+    whole, halves, first, second, third = table("trials"), table("trials"), [], [], []
+    expected = trials.run_search(spark, rows, small_search([]), whole)
+
+    with pytest.raises(KeyboardInterrupt):
+        trials.run_search(spark, rows, small_search(first, stop_after=2), halves)
+    kept = spark.table(halves).collect()
+    found = trials.run_search(spark, rows, small_search(second), halves, first_id=1000)
+    assert found == expected and 0 < len(kept) < 6
+    # Equal candidates were fitted once, and nothing that had been recorded was fitted again.
+    assert first + second == [["features", "addiction_level", "fold"]] * 4
+
+    assert trials.run_search(spark, rows, small_search(third), halves) == expected and not third
+    records = spark.table(halves).collect()
+    assert all(r in records for r in kept) and len(records) == len({r["trial_id"] for r in records}) == 6
+    assert {(r["candidate"], r["fold"]): r["score"] for r in records} == {
+        (i, k): s for i, scores in enumerate(expected.scores) for k, s in enumerate(scores)}
+    assert expected.means[1] == expected.means[2] > expected.means[0] and expected.ranks == [3, 1, 2]
+    assert {r["params"]["max_depth"] for r in records} == {"1", "40", "50"}
+
+
+def test_retrain_registers_the_winner_and_records_its_search(spark, data_root, monkeypatch):
+    monkeypatch.setattr(search, "FOREST_GRID", {"n_estimators": [2, 3], "max_depth": [4], "max_features": [0.7],
+                                                "min_samples_split": [2]})
+    folder = f"{data_root}/sf0.001"
+    first, second = (training.retrain_forest(spark, folder).first() for _ in range(2))
+    assert second["version"] == first["version"] + 1 and second["rmse_test"] == first["rmse_test"]
+    given = spark.read.parquet(f"{folder}/search_trials.parquet")
+    table = training.search_trials_append(spark, folder)
+    new = table.join(given, "trial_id", "left_anti").collect()
+    assert table.count() == given.count() + 10 and len({r["trial_id"] for r in new}) == 10
+    assert {(r["candidate"], r["fold"]) for r in new} == {(i, k) for i in range(2) for k in range(5)}
+    assert len({r["run_id"] for r in new}) == 1 and all(len(r["run_id"]) == 32 and r["metric"] == "r2" for r in new)
 
 
 def test_save_load_round_trip(spark, sf001):

@@ -43,9 +43,9 @@ def test_request_layouts_and_failures(spark):
 
 
 def test_csv_ingest_by_header_name(spark):
-    # Made-up uploaded files: a BOM header, a reordered header, quotes, NA and bad lines.
-    h1 = "﻿ID,Age,Gender,Phone_Usage_Purpose,Addiction_Level"
-    h2 = "Gender,ID,Addiction_Level,Age,Phone_Usage_Purpose"
+    # Made-up uploaded files (the purpose stands under Time_on_Education): a BOM header, a reordered header, quotes, NA and bad lines.
+    h1 = "﻿ID,Age,Gender,Time_on_Education,Addiction_Level"
+    h2 = "Gender,ID,Addiction_Level,Age,Time_on_Education"
     t = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
     lines = [("a.csv", 1, h1, t), ("a.csv", 2, '1,13,Male,"Social Media",4.5', t),
              ("a.csv", 2, '1,13,Male,"Social Media",4.5', t), ("a.csv", 3, "2, 14 ,NA,Gaming,5\r", t),

@@ -25,7 +25,7 @@ def test_stream_equals_batch_over_several_files(spark, sf001, tmp_path, files):
 def lines(spark, ids):
     """Made-up upload: one valid line for each id, with a very long quoted purpose."""
     header = CSV_HEADER if isinstance(CSV_HEADER, (list, tuple)) else CSV_HEADER.split(",")
-    values = {"ID": None, "Gender": "Male", "School_Grade": "9th", "Phone_Usage_Purpose": '"' + 'a,""b' * 20_000 + '"'}
+    values = {"ID": None, "Gender": "Male", "School_Grade": "9th", "Time_on_Education": '"' + 'a,""b' * 20_000 + '"'}
     found = [("f", 1, ",".join(header))]
     for k, i in enumerate(ids, 2):
         found.append(("f", k, ",".join(i if h == header[0] else values.get(h) or "1" for h in header)))
