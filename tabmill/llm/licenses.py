@@ -33,7 +33,7 @@ TEMPLATES = {
     "mit-notice": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "mit-release": "released under the mit license",
 }
-#: Share of a template's words that a line or run of words has to hold.
+#: Share of a template's words that a run of words has to hold.
 CONTAINMENT = 0.9
 
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -113,7 +113,7 @@ def _surroundings(text: Column, first: list[str], reach: int) -> Column:
 def find_notices(texts: DataFrame, key: str = "doc_id", text: str = "text", templates: dict[str, str] = TEMPLATES,
                  containment: float = CONTAINMENT) -> DataFrame:
     """``(key, line, label, containment)`` of each notice: at least the share ``containment``
-    of a template's distinct words, in one line or in a run of words that may cross lines.
+    of a template's distinct words, in a run of words that may cross lines.
 
     A run is longer than its template by as much as the template may lack.  ``line`` is where
     the notice begins, counted from 0.
@@ -124,27 +124,22 @@ def find_notices(texts: DataFrame, key: str = "doc_id", text: str = "text", temp
         needed = math.ceil(containment * len(own) - 1e-9)
         run = math.ceil(len(template.split()) / containment - 1e-9)
         prefixes += [(word, label, at, needed, run, own) for at, word in enumerate(own[:len(own) - needed + 1])]
-    # Texts without any prefix word are left out before their lines are looked at.
+    # Texts without any prefix word are left out before their runs are looked at.
     first = sorted({row[0] for row in prefixes})
     near = texts.where(F.arrays_overlap(words(F.col(text)), F.array(*map(F.lit, first))))
     shared = lambda block: F.size(F.array_intersect("template", block))
 
-    lines = (near.select(key, F.posexplode(F.split(text, "\n", -1)).alias("line", "content"))
-             .select(key, "line", words(F.col("content")).alias("words")))
-    in_lines = candidates(lines, order, prefixes).select(
-        key, "line", "label", "needed", F.size("template").alias("size"), shared("words").alias("shared"))
-
     # Of equally good runs the last one begins with the notice itself.
     best = F.array_max(F.transform(F.sequence(F.lit(1), F.size("around")), lambda begin: F.struct(
         shared(F.slice("around", begin, F.col("run"))["word"]).alias("shared"), begin.alias("begin"))))
     around = (near.select(key, F.explode(_surroundings(F.col(text), first, max(row[4] for row in prefixes))).alias("around"))
               .select(key, "around", F.col("around.word").alias("words")))
-    in_runs = (candidates(around, order, prefixes).where(shared("words") >= F.col("needed"))
-               .select(key, "label", "needed", F.size("template").alias("size"), "around", best.alias("best"))
-               .select(key, F.element_at("around", F.col("best.begin"))["line"].alias("line"), "label", "needed", "size",
-                       "best.shared"))
-    return (in_lines.unionByName(in_runs).where("shared >= needed")
-            .groupBy(key, "line", "label").agg(F.max(F.col("shared") / F.col("size")).alias("containment")))
+    found = (candidates(around, order, prefixes).where(shared("words") >= F.col("needed"))
+             .select(key, "label", "needed", F.size("template").alias("size"), "around", best.alias("best"))
+             .select(key, F.element_at("around", F.col("best.begin"))["line"].alias("line"), "label", "needed", "size",
+                     "best.shared"))
+    return found.where("shared >= needed").groupBy(key, "line", "label").agg(
+        F.max(F.col("shared") / F.col("size")).alias("containment"))
 
 
 def scan(texts: DataFrame, key: str = "doc_id", text: str = "text", phrases: dict[str, str] = PHRASES,

@@ -239,10 +239,11 @@ def test_licence_notices_across_lines(spark):
     framed = "/*\n * Some program\n *\n * " + mit.replace("\n", "\n *\n * ")
     apart = "all of it " + "and more " * 9 + "\nof these rights " + "and more " * 9 + "\nare reserved"
     one_line = "all of it " + "and more " * 9 + "of these rights are reserved"
-    rows = enumerate([mit, "Copyright\n\n" + bsd, framed, apart, one_line, mit.replace(" ", "\n")])
+    prose = "The mit student was released under the care of a nurse who had no license."
+    rows = enumerate([mit, "Copyright\n\n" + bsd, framed, apart, one_line, mit.replace(" ", "\n"), prose])
     found = licenses.find_notices(spark.createDataFrame(list(rows), "doc_id long, text string")).collect()
     assert sorted(map(tuple, found)) == [
-        (0, 0, "mit-notice", 1.0), (1, 2, "bsd", 1.0), (2, 3, "mit-notice", 1.0), (4, 0, "all-rights-reserved", 1.0),
+        (0, 0, "mit-notice", 1.0), (1, 2, "bsd", 1.0), (2, 3, "mit-notice", 1.0),
         (5, 0, "mit-notice", 1.0)]
 
 
