@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabmill.llm.batches import map_texts, pieces, ranges
+from tabmill.llm.batches import map_texts, ranges
 from tabmill.llm.storage import written
 from tabmill.llm.words import Words, ngram_codes, split_words, whole_ngrams
 
@@ -36,6 +36,7 @@ PREFIX = 7
 COMMON = 5000
 #: Text that one task's groups stem from, on average.
 GROUP_BYTES = 16 << 20
+_COMPRESSED = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=5))
 
 
 class Suffixes:
@@ -115,7 +116,7 @@ def _pack(rows: DataFrame) -> DataFrame:
     def work(piece: pa.RecordBatch) -> pa.RecordBatch:
         sink = pa.BufferOutputStream()
         texts = pa.record_batch([piece.column("text").cast(pa.large_string())], ["text"])
-        with pa.ipc.new_stream(sink, texts.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        with pa.ipc.new_stream(sink, texts.schema, options=_COMPRESSED) as writer:
             writer.write_batch(texts)
         ids = piece.column("id").to_numpy()
         return pa.RecordBatch.from_pydict({"block": [ids[0]], "ids": [ids.tobytes()], "texts": [sink.getvalue().to_pybytes()]},
