@@ -55,21 +55,17 @@ def forest(n_trees: int = 20, max_depth: int = 10, max_features: float = 0.7, mi
 
 def boosted(n_trees: int = 20, max_depth: int = 3, learning_rate: float = 0.1, subsample: float = 0.8,
             colsample: float = 0.8, gamma: float = 0.0, n_train: int | None = None, seed: int = 42,
-            n_features: int = len(MODEL_INPUTS), label: str = LABEL, step_as_rate: bool = False,
-            checkpoint_interval: int = 10) -> GBTRegressor:
+            n_features: int = len(MODEL_INPUTS), label: str = LABEL, checkpoint_interval: int = 10) -> GBTRegressor:
     """Gradient-boosted trees on squared error.
 
-    ``learning_rate`` is the step size; with ``step_as_rate`` it is halved,
-    which matches the shrinkage of a boosting library whose squared-error
-    gradient is not doubled.  ``gamma`` (a minimum loss reduction summed over
+    ``learning_rate`` is the step size.  ``gamma`` (a minimum loss reduction summed over
     a node's rows) becomes Spark's per-row minimum gain ``2 * gamma / n_train``,
     exact at the root.
     """
-    step = learning_rate / 2 if step_as_rate else learning_rate
     min_gain = (2.0 * gamma / n_train) if (gamma and n_train) else 0.0
     return GBTRegressor(
         featuresCol=FEATURES, labelCol=label, predictionCol=PREDICTION, lossType="squared",
-        maxIter=n_trees, maxDepth=min(max_depth, MAX_TREE_DEPTH), stepSize=step, subsamplingRate=subsample,
+        maxIter=n_trees, maxDepth=min(max_depth, MAX_TREE_DEPTH), stepSize=learning_rate, subsamplingRate=subsample,
         featureSubsetStrategy=feature_count(colsample, n_features), minInfoGain=min_gain, seed=seed,
         checkpointInterval=checkpoint_interval, maxBins=32, cacheNodeIds=True, maxMemoryInMB=1024)
 

@@ -46,8 +46,3 @@ def label_encode(df: DataFrame, col: str, out: str) -> DataFrame:
     codes = (df.select(col).where(F.col(col).isNotNull()).distinct()
              .select(col, (F.row_number().over(Window.orderBy(col)) - 1).cast("int").alias(out)))
     return df.join(codes, on=col, how="left").select(*df.columns, out)
-
-
-def encoded_inputs(df: DataFrame) -> DataFrame:
-    """The survey rows with codes appended (alias of :func:`preprocess`)."""
-    return preprocess(df)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabmill.functions.codes import missing
 from tabmill.operators import requests as Q
 from tabmill.operators.encode import preprocess
 from tabmill.operators.profile import utc_date
@@ -111,3 +112,37 @@ def endpoint_test_scoring(spark: SparkSession, data_dir: str, model_path: str, b
     if r["n"] != n_test:
         raise RuntimeError(f"scored {r['n']} of {n_test} test rows")
     return spark.createDataFrame([("test", r["n"], r["rmse"], r["r2"])], "split string, n bigint, rmse double, r2 double")
+
+
+def _request_rows(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+    """The rows of all valid request bodies; a request logged twice counts once."""
+    parsed = Q.parse_bodies(Q.dedup_requests(_requests(spark, data_dir)))
+    return Q.explode_rows(parsed, keep=["request_id", *keep])
+
+
+def served_error_weekly(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
+    """Per endpoint and week (from Monday, UTC): how far the served model's predictions are
+    off where the answer sheet's label is known by now."""
+    from tabmill.models import pipeline as P
+    model, sig = P.load(model_path)
+    scored = P.predict(model, _request_rows(spark, data_dir, "endpoint", "received_at"), sig)
+    current = latest_snapshot_by_label(read_table(spark, data_dir, "survey_responses"))
+    labels = current.where(~missing(LABEL)).select(F.col("response_id").alias("row_ref"), F.col(LABEL).alias("label"))
+    off = F.col("prediction") - F.col("label")
+    return (scored.join(labels, "row_ref", "left")
+            .groupBy("endpoint", F.trunc(utc_date("received_at"), "week").alias("week_start")).agg(
+                F.count("*").alias("n_rows"), F.count("label").alias("n_labelled"),
+                F.avg("prediction").alias("mean_prediction"), F.avg("label").alias("mean_label"), F.avg(off).alias("bias"),
+                F.sqrt(F.avg(off * off)).alias("rmse")))
+
+
+def endpoint_update_preview(spark: SparkSession, data_dir: str, served_path: str, new_path: str) -> DataFrame:
+    """Per endpoint: how predictions for its logged requests would change with a new model."""
+    from tabmill.models import pipeline as P
+    (served, served_sig), (new, new_sig) = P.load(served_path), P.load(new_path)
+    rows = P.predict(served, _request_rows(spark, data_dir, "endpoint"), served_sig).withColumnRenamed("prediction", "served")
+    both = P.predict(new, rows, new_sig)
+    change = F.abs(F.col("prediction") - F.col("served"))
+    return both.groupBy("endpoint").agg(
+        F.count("*").alias("n_rows"), F.avg("served").alias("mean_served"), F.avg("prediction").alias("mean_new"),
+        F.avg(change).alias("mean_change"), F.max(change).alias("max_change"))
