@@ -36,7 +36,6 @@ PREFIX = 7
 COMMON = 5000
 #: Text that one task's groups stem from, on average.
 GROUP_BYTES = 16 << 20
-_COMPRESSED = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=5))
 
 
 class Suffixes:
@@ -114,9 +113,9 @@ def _pack(rows: DataFrame) -> DataFrame:
     """Blocks of texts: ``(block, ids, texts, size)`` with the texts as one compressed column."""
 
     def work(piece: pa.RecordBatch) -> pa.RecordBatch:
-        sink = pa.BufferOutputStream()
+        sink, codec = pa.BufferOutputStream(), pa.Codec("zstd", compression_level=5)
         texts = pa.record_batch([piece.column("text").cast(pa.large_string())], ["text"])
-        with pa.ipc.new_stream(sink, texts.schema, options=_COMPRESSED) as writer:
+        with pa.ipc.new_stream(sink, texts.schema, options=pa.ipc.IpcWriteOptions(compression=codec)) as writer:
             writer.write_batch(texts)
         ids = piece.column("id").to_numpy()
         return pa.RecordBatch.from_pydict({"block": [ids[0]], "ids": [ids.tobytes()], "texts": [sink.getvalue().to_pybytes()]},
