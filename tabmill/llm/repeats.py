@@ -35,7 +35,7 @@ PREFIX = 7
 #: Blocks that a group may occur in before it is split.
 COMMON = 5000
 #: Text that one task's groups stem from, on average.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
 
 
 class Suffixes:
@@ -131,6 +131,8 @@ def _unpack(batches: Iterator[pa.RecordBatch], *extra: str) -> Iterator[tuple]:
             texts = pa.ipc.open_stream(batch.column("texts")[i].as_buffer()).read_all()["text"].combine_chunks()
             ids = np.frombuffer(batch.column("ids")[i].as_buffer(), dtype=np.int64)
             yield batch.column("block")[i].as_py(), ids, texts, *(batch.column(c)[i].as_py() or [] for c in extra)
+    # A worker that waits for its next task would keep the memory.
+    pa.default_memory_pool().release_unused()
 
 
 def _lookup(sorted_codes: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
