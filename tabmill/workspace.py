@@ -9,6 +9,7 @@ cluster both are shared storage.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -38,6 +39,16 @@ class Workspace:
     def fresh_path(self, *parts: str) -> str:
         return self.path(*parts, uuid.uuid4().hex[:12])
 
+    @contextmanager
+    def scratch_path(self):
+        """A new path for the block's intermediate files, which are removed at its end."""
+        path = self.fresh_path("scratch")
+        try:
+            yield path
+        finally:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The cluster's shared checkpoint folder, as named in ``spark.checkpoint.dir``."""
