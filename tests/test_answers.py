@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tabmill.models import explain, pipeline, training
+from tabmill.operators import correlation
 from tabmill.operators.correlation import correlations
 from tabmill.plans import answers, survey
 from tabmill.schema import LABEL, MODEL_INPUTS
@@ -36,6 +37,24 @@ def test_correlations_equal_those_of_complete_pairs(spark):
             assert same(r[figure], None if fixed else np.corrcoef(table[a], table[b])[0, 1]), (a, b, figure)
 
 
+def test_columns_with_very_many_values_correlate_alike(spark, monkeypatch):
+    rng = random.Random(4)
+    given = [(i, x := rng.choice([None, 0.0, rng.gauss(0, 1)]), rng.choice([None, x, 1.0]), i % 7) for i in range(2_000)]
+    rows = spark.createDataFrame(given, "row long, a double, b double, c int").repartition(3)
+    by_table = correlations(rows, ["a", "b", "c"]).collect()
+    monkeypatch.setattr(correlation, "TABLE_VALUES", 10)
+    for r, other in zip(correlations(rows, ["a", "b", "c"]).collect(), by_table):
+        assert r["n"] == other["n"] and same(r["pearson"], other["pearson"]) and same(r["spearman"], other["spearman"])
+
+
+def test_correlations_move_counts_instead_of_rows(spark, monkeypatch):
+    """Values that recur are ranked where their rows are."""
+    monkeypatch.setattr(correlation, "_with_places", None)
+    rows = spark.range(4_000).select(F.col("id").alias("row"), (F.col("id") % 9).alias("a"), (F.col("id") % 5).alias("b"))
+    found = correlations(rows, ["a", "b"]).first()
+    assert found["n"] == 4_000 and abs(found["spearman"]) < 0.01
+
+
 def test_correlations_of_the_survey(spark, data_root):
     found = answers.feature_correlations(spark, f"{data_root}/sf0.001").collect()
     assert [(r["column_a"], r["column_b"]) for r in found] == list(combinations([*MODEL_INPUTS, LABEL], 2))
