@@ -1,5 +1,8 @@
 """Named tables: replacing, appending and failing in between."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -40,6 +43,25 @@ def test_appended_rows_are_found_by_a_new_catalog(spark, name):
     assert values(tables.stored_table(spark, name, "a bigint")) == [0, 1]
 
 
+def test_jobs_that_append_at_the_same_time_leave_each_other_alone(spark, name):
+    tables.append_table(spark.range(1).toDF("a"), name)
+
+    def fails_late(i):
+        if i == 6:
+            time.sleep(6)
+            raise ValueError("stop")
+        return i
+    rows = spark.range(1, 11, 5, 2).select(F.udf(fails_late, "bigint")("id").alias("a"))
+    with ThreadPoolExecutor(1) as pool:
+        slow = pool.submit(tables.append_table, rows, name)
+        time.sleep(3)  # one of its two files is ready, but must not be seen before the other
+        for i in range(2, 6):
+            tables.append_table(spark.range(i, i + 1).toDF("a"), name)
+        with pytest.raises(PySparkException):
+            slow.result()
+    assert values(spark.table(name)) == [0, 2, 3, 4, 5]
+
+
 def test_tables_owned_by_the_catalog_are_left_alone(spark, name):
     spark.range(2).toDF("a").write.saveAsTable(name)
     with pytest.raises(ValueError):
