@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from tabmill.models import pipeline, search, trials
 from tabmill.models.training import fold_frame
 from tabmill.plans import training
-from tabmill.sources.tables import unique_table_name
+from tabmill.sources.tables import append_table, unique_table_name
 from tabmill.workspace import Workspace
 
 
@@ -61,6 +61,18 @@ def test_stopped_search_goes_on_and_is_recorded_once(spark, data_root):
     assert {r["params"]["max_depth"] for r in records} == {"1", "40", "50"}
 
 
+def test_a_trial_that_two_sessions_recorded_counts_once(spark, data_root):
+    rows = PipelineModel(pipeline.build(pipeline.forest()).getStages()[:-1]).transform(
+        fold_frame(training._prepare(spark, f"{data_root}/sf0.001").train, 2)).select("features", "addiction_level", "fold").cache()
+    tables = [Workspace(spark).table(unique_table_name("trials")) for _ in range(2)]
+    run_id, other = (trials.run_search(spark, rows, small_search([]), t).run_id for t in tables)
+    first = spark.table(tables[0]).collect()
+    append_table(spark.table(tables[1]), tables[0])
+    found = trials.recorded(spark, tables[0], run_id).collect()
+    assert run_id == other and spark.table(tables[0]).count() == 12
+    assert len(found) == 6 and all(r in first for r in found)
+
+
 def test_retrain_registers_the_winner_and_records_its_search(spark, data_root, monkeypatch):
     monkeypatch.setattr(search, "FOREST_GRID", {"n_estimators": [2, 3], "max_depth": [4], "max_features": [0.7],
                                                 "min_samples_split": [2]})
