@@ -4,6 +4,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from tabmill.models import pipeline, search, trials
+from tabmill.models import training as fits
 from tabmill.models.training import fold_frame
 from tabmill.plans import training
 from tabmill.sources.tables import append_table, unique_table_name
@@ -87,6 +88,12 @@ def test_retrain_registers_the_winner_and_records_its_search(spark, data_root, m
     assert len({r["run_id"] for r in new}) == 1 and all(len(r["run_id"]) == 32 and r["metric"] == "r2" for r in new)
 
 
+def test_large_tables_get_larger_partitions_before_more(spark):
+    busy = 2 * spark.sparkContext.defaultParallelism
+    sizes = [fits.partitions(spark, n) for n in (0, 99_999, 100_000, 50_000 * busy, 500_000 * busy, 5_000_000 * busy)]
+    assert sizes == [1, 1, 2, busy, busy, 10 * busy]
+
+
 def test_save_load_round_trip(spark, sf001):
     r = training.model_save_load(spark, sf001).first()
     assert r["n_scored"] == r["n_equal"] and r["signature_ok"]
