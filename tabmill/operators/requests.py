@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabmill.operators.computed import computed_once
 from tabmill.schema import MODEL_INPUTS
 
 _SPLIT = "struct<index:array<bigint>,columns:array<string>,data:array<array<double>>>"
@@ -48,10 +49,11 @@ def parse_bodies(requests: DataFrame, inputs: Sequence[str] = tuple(MODEL_INPUTS
         "*", top.alias("_top"), is_array.alias("_arr"), keys.alias("_keys"), ds.alias("_ds"),
         ds_keys.alias("_ds_keys"), as_cols.alias("_cols"), as_rows.alias("_rows"),
         F.trim(inp_raw).startswith("{").alias("_inp_obj"), F.trim(inp_raw).startswith("[").alias("_inp_arr"))
-    # A one-row generator after the parse keeps Catalyst from inlining the
-    # from_json calls into the per-element lambdas below (which would re-parse
-    # every body once per value).
-    p = p.select("*", F.explode(F.array(F.lit(0))).alias("_once")).drop("_once")
+    # Where each input is, found once for a body.
+    p = computed_once(
+        p, requests.columns, "_top", "_arr", "_keys", "_ds", "_ds_keys", "_cols", "_rows", "_inp_obj", "_inp_arr",
+        F.array(*[F.array_position("_ds.columns", F.lit(c)).cast("int") for c in inputs]).alias("_pos"),
+        F.array(*[F.try_element_at("_cols", F.lit(c)) for c in inputs]).alias("_by_input"))
 
     is_split = F.col("_keys") == F.array(F.lit("dataframe_split"))
     is_inputs = F.col("_keys") == F.array(F.lit("inputs"))
@@ -89,13 +91,8 @@ def parse_bodies(requests: DataFrame, inputs: Sequence[str] = tuple(MODEL_INPUTS
                .when(L == "columns", F.size(F.try_element_at(F.map_values("_cols"), F.lit(1))))
                .when(L == "rows", F.size("_rows")))
     p = (p.withColumn("n_rows", F.when(F.col("valid"), n_rows).cast("int"))
-          .withColumn("row_refs", F.when(F.col("valid") & (L == "split"), F.col("_ds.index")))
-          .withColumn("_pos", F.array(*[F.array_position(F.col("_ds.columns"), F.lit(c)).cast("int")
-                                        for c in inputs])))
-    return p.drop("_top", "_arr", "_keys", "_ds_keys", "_inp_obj", "_inp_arr")
-
-
-PARSED_INTERNAL = ["_ds", "_cols", "_rows", "_pos"]
+          .withColumn("row_refs", F.when(F.col("valid") & (L == "split"), F.col("_ds.index"))))
+    return p.drop("_top", "_arr", "_keys", "_ds_keys", "_cols", "_inp_obj", "_inp_arr")
 
 
 def dedup_requests(requests: DataFrame) -> DataFrame:
@@ -114,23 +111,18 @@ def explode_rows(parsed: DataFrame, inputs: Sequence[str] = tuple(MODEL_INPUTS),
     """One typed row per request row of each valid parsed body, with its
     0-based ``pos`` and the split layout's ``row_ref`` (else null).
 
-    Row positions are generated first; each value is then read by index in a
-    plain projection, whatever the layout (null and NaN become null).
+    Each body's rows are put into the order of ``inputs`` before they are taken apart, so a
+    row carries its own values and not its whole body (null and NaN become null).
     """
-    # Invalid bodies have a null row count, so the generator emits nothing for
-    # them; no filter is placed above the parse, which keeps Catalyst from
-    # pushing the whole parse into a predicate.
-    e = parsed.select(*keep, "layout", "row_refs", *PARSED_INTERNAL,
-                      F.explode(F.when(F.col("n_rows") > 0, F.sequence(F.lit(0), F.col("n_rows") - 1))).alias("pos"))
     L = F.col("layout")
-    pos = F.col("pos")
-    values = []
-    for i, c in enumerate(inputs):
-        v = (F.when(L == "split", F.get(F.get(F.col("_ds.data"), pos), F.col("_pos")[i] - 1))
-              .when(L == "columns", F.get(F.try_element_at(F.col("_cols"), F.lit(c)), pos))
-              .when(L == "rows", F.get(F.get(F.col("_rows"), pos), F.lit(i))))
-        values.append(_nan_to_null(v).alias(c))
-    return e.select(*keep, pos.cast("int").alias("pos"), F.get(F.col("row_refs"), pos).alias("row_ref"), *values)
+    rows = (F.when(L == "split", F.transform("_ds.data", lambda r: F.transform("_pos", lambda i: F.get(r, i - 1))))
+             .when(L == "columns", F.transform(F.sequence(F.lit(0), F.col("n_rows") - 1),
+                                               lambda at: F.transform("_by_input", lambda v: F.get(v, at))))
+             .when(L == "rows", F.col("_rows")))
+    row = F.transform(rows, lambda r, at: F.struct(F.get("row_refs", at).alias("row_ref"), r.alias("values")))
+    e = parsed.select(*keep, F.posexplode(F.when(F.col("n_rows") > 0, row)).alias("pos", "_row"))
+    return e.select(*keep, "pos", "_row.row_ref", *[
+        _nan_to_null(F.get("_row.values", F.lit(i))).alias(c) for i, c in enumerate(inputs)])
 
 
 def encode_requests(df: DataFrame, batch: Column, order: Sequence[str],

@@ -98,9 +98,6 @@ def endpoint_test_scoring(spark: SparkSession, data_dir: str, model_path: str, b
     order = ["response_id", "ingested_at"]
     bodies = Q.encode_requests(test, F.col("batch_id"), order, "response_id", MODEL_INPUTS)
     parsed = Q.parse_bodies(bodies.withColumnRenamed("batch_id", "request_id"))
-    bad = parsed.where(~F.col("valid")).select("request_id", "reason").limit(1).collect()
-    if bad:
-        raise RuntimeError(f"request {bad[0]['request_id']} failed: {bad[0]['reason']}")
     preds = P.predict(model, Q.explode_rows(parsed), sig).select(
         F.col("request_id").alias("batch_id"), "pos", "prediction")
     vals = F.array(*[F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in MODEL_INPUTS])
@@ -110,6 +107,9 @@ def endpoint_test_scoring(spark: SparkSession, data_dir: str, model_path: str, b
     joined = labelled.join(preds, ["batch_id", "pos"], "inner")
     r = regression_metrics(joined, LABEL, "prediction").first()
     if r["n"] != n_test:
+        bad = parsed.where(~F.col("valid")).select("request_id", "reason").first()
+        if bad:
+            raise RuntimeError(f"request {bad['request_id']} failed: {bad['reason']}")
         raise RuntimeError(f"scored {r['n']} of {n_test} test rows")
     return spark.createDataFrame([("test", r["n"], r["rmse"], r["r2"])], "split string, n bigint, rmse double, r2 double")
 
