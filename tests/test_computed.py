@@ -1,6 +1,7 @@
 import json
 
 from tabmill.operators.requests import explode_rows, parse_bodies
+from tabmill.sources.csv_lines import sheet_ids, typed_lines
 
 
 def _filters(df):
@@ -18,3 +19,20 @@ def test_a_filter_on_parsed_bodies_does_not_parse_them_again(spark):
     assert [tuple(r) for r in failed.select("request_id", "reason").collect()] == [(2, "not_json")]
     rows = explode_rows(parsed, ["a", "b"]).orderBy("pos").collect()
     assert [tuple(r) for r in rows] == [(1, 0, None, 3.0, 1.0), (1, 1, None, None, 2.0)]
+
+
+LINES = [("f", 1, "ID,Age"), ("f", 2, "7,15"), ("f", 3, "8,old")]
+
+
+def test_a_filter_on_typed_lines_does_not_read_their_numbers_again(spark):
+    lines = spark.createDataFrame(LINES, "file_name string, line_no long, line string")
+    bad = typed_lines(lines).where("reason IS NOT NULL")
+    assert not [f for f in _filters(bad) if "regexp_extract_all" in f or "try_cast" in f or "RLIKE" in f]
+    assert [tuple(r) for r in bad.select("line_no", "reason").collect()] == [(3, "bad_number:age")]
+
+
+def test_a_filter_on_sheet_ids_does_not_split_lines_again(spark):
+    lines = spark.createDataFrame(LINES, "file_name string, line_no long, line string")
+    found = sheet_ids(lines).where("sheet_id > 7")
+    assert not [f for f in _filters(found) if "regexp_extract_all" in f]
+    assert [r["sheet_id"] for r in found.collect()] == [8]
