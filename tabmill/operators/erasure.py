@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabmill.operators.computed import computed_once
 from tabmill.operators.requests import parse_bodies
 from tabmill.sources.csv_lines import sheet_ids
 
@@ -50,17 +51,11 @@ def _json_list(values: Column) -> Column:
     return F.concat(F.lit("["), F.array_join(values, ","), F.lit("]"))
 
 
-def _computed(df: DataFrame) -> DataFrame:
-    """``df`` behind a generator of one row, past which no expression is moved: a column used
-    for each element of an array is then computed once, not for every element."""
-    return df.select("*", F.explode(F.array(F.lit(0))).alias("_once")).drop("_once")
-
-
 def _without(requests: DataFrame, withdrawn: Withdrawn) -> DataFrame:
     """Requests without the withdrawn rows.  Other rows keep their order and values, other
     requests their whole text; requests left without rows go."""
     parsed = parse_bodies(requests.withColumn("_sent", F.from_json("body", _TEXTS)["dataframe_split"]))
-    parsed = _computed(parsed.select(*requests.columns, "row_refs", "_sent"))
+    parsed = computed_once(parsed, requests.columns, "row_refs", "_sent")
     refs = F.col("row_refs")
     is_hit = F.coalesce(F.exists(refs, lambda i: _is(withdrawn, i)), F.lit(False))
     kept = F.filter(F.sequence(F.lit(0), F.size(refs) - 1), lambda at: ~_is(withdrawn, F.get(refs, at)))
