@@ -94,6 +94,16 @@ def test_large_tables_get_larger_partitions_before_more(spark):
     assert sizes == [1, 1, 2, busy, busy, 10 * busy]
 
 
+def test_shallow_boosting_stores_no_nodes_and_grows_the_same_trees(spark, data_root):
+    mf = training._prepare(spark, f"{data_root}/sf0.001")
+    plain, storing = pipeline.boosted(5, 3), pipeline.boosted(5, 3)
+    assert not plain.getCacheNodeIds() and pipeline.boosted(5, 10).getCacheNodeIds()
+    storing.set(storing.cacheNodeIds, True)
+    with fits.persisted(mf.train) as rows:
+        trees = [fits.fit(r, rows).stages[-1].toDebugString.split("\n", 1)[1] for r in (plain, storing)]
+    assert trees[0] == trees[1]
+
+
 def test_save_load_round_trip(spark, sf001):
     r = training.model_save_load(spark, sf001).first()
     assert r["n_scored"] == r["n_equal"] and r["signature_ok"]
