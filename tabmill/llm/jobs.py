@@ -119,7 +119,7 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
     groups = saved(near_copies.group_near_copies(documents, percent=80, size=5))
     clusters = groups.where("n_shingles > 0").select("doc_id", F.col("component_id").alias("cluster"))
-    return packing.pack(documents.join(clusters, "doc_id", "left"), cluster="cluster")
+    return packing.pack(documents, cluster="cluster", clusters=clusters)
 
 
 #: Which hosts and paths to take or to leave out: verdict, host, path.

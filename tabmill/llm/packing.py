@@ -60,7 +60,7 @@ def best_fit(lengths: np.ndarray, sources: np.ndarray, copies: np.ndarray, capac
 
 
 def pack(rows: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
-         capacity: int = CAPACITY, cluster: str | None = None) -> DataFrame:
+         capacity: int = CAPACITY, cluster: str | None = None, clusters: DataFrame | None = None) -> DataFrame:
     """``(sequence, n_chars, pieces)``: training sequences of at most ``capacity`` characters.
 
     ``pieces`` holds ``(key, begin, text)`` of each text or part of one.  A longer text is
@@ -69,14 +69,17 @@ def pack(rows: DataFrame, key: str = "doc_id", text: str = "text", source: str =
     random into groups of bounded size, so that a large source is spread over all of them.
 
     ``cluster`` names a column that is equal for copies and near copies.  Without it, or
-    where it is null, only equal texts count as copies.
+    where it is null, only equal texts count as copies.  It is a column of ``rows``, or of
+    ``clusters``, whose rows meet the texts of the same key as in a left join, but within
+    their group, so that texts are moved only once.
     """
-    same = F.coalesce(*([F.col(cluster).cast("string")] if cluster else []), text, F.lit(""))
+    joined = cluster if clusters is None else None
+    same = F.coalesce(*([F.col(joined).cast("string")] if joined else []), text, F.lit(""))
     groups = 1 + rows.count() // GROUP_TEXTS
     bit = lambda *values: F.pmod(F.xxhash64(*values), F.lit(64)).cast("int")
+    group = F.pmod(F.xxhash64(F.lit("group"), key), F.lit(groups)).alias("group")
     texts = rows.select(
-        F.pmod(F.xxhash64(F.lit("group"), key), F.lit(groups)).alias("group"), F.col(key).alias("key"),
-        F.coalesce(text, F.lit("")).alias("text"), bit(F.coalesce(source, F.lit(""))).alias("source"),
+        group, F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"), bit(F.coalesce(source, F.lit(""))).alias("source"),
         bit(same).alias("copies"))
     kind = T.StructType([
         T.StructField("sequence", T.LongType()), T.StructField("n_chars", T.LongType()),
@@ -93,7 +96,7 @@ def pack(rows: DataFrame, key: str = "doc_id", text: str = "text", source: str =
         bits = [np.uint64(1) << np.array([p[i] for p in parts], dtype=np.uint64) for i in (3, 4)]
         bins = best_fit(lengths, *bits, capacity)
         order = np.argsort(bins, kind="stable")
-        held = [[] for _ in range(int(bins.max()) + 1)]
+        held = [[] for _ in range(int(bins.max(initial=-1)) + 1)]
         for i in order:
             held[bins[i]].append({key: parts[i][0], "begin": parts[i][1], "text": parts[i][2]})
         pieces = pa.list_(pa.struct([(key, found["key"].type), ("begin", pa.int64()), ("text", pa.string())]))
@@ -101,4 +104,19 @@ def pack(rows: DataFrame, key: str = "doc_id", text: str = "text", source: str =
             "sequence": pa.array(np.arange(len(held)) * groups + group[0].as_py()),  # distinct over all groups
             "n_chars": pa.array(np.bincount(bins, weights=lengths).astype(np.int64)), "pieces": pa.array(held, pieces)})
 
-    return texts.groupBy("group").applyInArrow(pack_group, kind)
+    def pack_clustered(group, found, known):
+        bits = {}
+        for k, c in zip(known["key"].to_pylist(), known["copies"].to_pylist()):
+            bits.setdefault(k, []).append(c)
+        met = [(i, own if c is None else c) for i, (k, own) in enumerate(zip(
+            found["key"].to_pylist(), found["copies"].to_pylist())) for c in bits.get(k, [None])]
+        rows = found.take(pa.array([i for i, _ in met], pa.int64()))
+        at = rows.schema.get_field_index("copies")
+        return pack_group(group, rows.set_column(at, "copies", pa.array([c for _, c in met], pa.int32())))
+
+    dealt = texts.groupBy("group")
+    if clusters is None:
+        return dealt.applyInArrow(pack_group, kind)
+    known = clusters.where(F.col(key).isNotNull()).select(group, F.col(key).alias("key"), F.when(
+        F.col(cluster).isNotNull(), bit(F.col(cluster).cast("string"))).alias("copies"))
+    return dealt.cogroup(known.groupBy("group")).applyInArrow(pack_clustered, kind)

@@ -81,6 +81,20 @@ def test_near_copies_are_in_different_sequences(spark, tmp_path):
     assert all(len(own & set(range(5))) <= 1 and len(own & {5, 6}) <= 1 for own in found)
 
 
+def test_clusters_meet_texts_without_a_join(documents):
+    rows = documents.withColumn("source", F.concat(F.lit("s"), F.col("doc_id")))
+    # Made-up clusters; some texts have none, and one cluster has no text.
+    known = rows.where("doc_id % 4 > 0").selectExpr("doc_id", "doc_id % 3 AS cluster").union(
+        rows.sparkSession.createDataFrame([(-1, 0)], "doc_id long, cluster long"))
+    found = packing.pack(rows, capacity=500, cluster="cluster", clusters=known)
+    joined = packing.pack(rows.join(known, "doc_id", "left"), capacity=500, cluster="cluster")
+    assert sorted(found.collect()) == sorted(joined.collect())
+    twice = packing.pack(rows, capacity=500, cluster="cluster", clusters=known.union(known))
+    again = packing.pack(rows.join(known.union(known), "doc_id", "left"), capacity=500, cluster="cluster")
+    assert twice.agg(F.sum(F.size("pieces"))).first() == again.agg(F.sum(F.size("pieces"))).first()
+    assert "Join" not in found._jdf.queryExecution().toString()
+
+
 def test_best_fit_takes_the_fullest_bin_with_room():
     none = np.zeros(5, dtype=np.uint64)
     assert packing.best_fit(np.array([7, 6, 3, 4, 0]), none, none, 10).tolist() == [0, 1, 0, 1, 0]
