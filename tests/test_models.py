@@ -104,6 +104,16 @@ def test_shallow_boosting_stores_no_nodes_and_grows_the_same_trees(spark, data_r
     assert trees[0] == trees[1]
 
 
+def test_forests_store_no_nodes_and_grow_the_same_trees(spark, data_root):
+    mf = training._prepare(spark, f"{data_root}/sf0.001")
+    plain, storing = pipeline.forest(3, 10), pipeline.forest(3, 10)
+    assert not plain.getCacheNodeIds() and pipeline.forest(3, 20).getCacheNodeIds()
+    storing.set(storing.cacheNodeIds, True)
+    with fits.persisted(mf.train.coalesce(1)) as rows:
+        trees = [fits.fit(r, rows).stages[-1].toDebugString.split("\n", 1)[1] for r in (plain, storing)]
+    assert trees[0] == trees[1]
+
+
 def test_save_load_round_trip(spark, sf001):
     r = training.model_save_load(spark, sf001).first()
     assert r["n_scored"] == r["n_equal"] and r["signature_ok"]
