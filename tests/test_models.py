@@ -2,11 +2,13 @@ import itertools
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from tabmill.models import pipeline, search, trials
 from tabmill.models import training as fits
 from tabmill.models.training import fold_frame
 from tabmill.plans import training
+from tabmill.schema import LABEL, MODEL_INPUTS
 from tabmill.sources.tables import append_table, unique_table_name
 from tabmill.workspace import Workspace
 
@@ -114,6 +116,18 @@ def test_forests_store_no_nodes_and_grow_the_same_trees(spark, data_root):
     assert trees[0] == trees[1]
 
 
+def test_large_tables_have_rows_that_are_alike_side_by_side(spark, monkeypatch):
+    monkeypatch.setattr(fits, "PARTITION_ROWS", 1000)
+    hours = F.col("id") * 7 % 8
+    rows = spark.range(4000).select("id", *[(hours if c == MODEL_INPUTS[3] else F.lit(None)).cast("double").alias(c)
+                                            for c in MODEL_INPUTS], (hours * hours).cast("double").alias(LABEL))
+    found = fits.spread(rows, 4000)
+    parts = found.select("id", LABEL).rdd.glom().collect()
+    assert found.columns == rows.columns and len(parts) == 4
+    assert sorted(r["id"] for part in parts for r in part) == list(range(4000))
+    assert all(len(list(itertools.groupby(r[LABEL] for r in part))) == 8 for part in parts)
+
+
 def test_save_load_round_trip(spark, sf001):
     r = training.model_save_load(spark, sf001).first()
     assert r["n_scored"] == r["n_equal"] and r["signature_ok"]
