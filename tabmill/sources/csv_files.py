@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -45,41 +46,65 @@ def records(spark: SparkSession, path: str) -> DataFrame:
     lines = _lines(spark, path)
     open_parts = _open_parts(lines)
 
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def join(batches: Iterator[pa.RecordBatch], single: bool) -> Iterator[pa.RecordBatch]:
+        """Records of one line, other than headers, if ``single``; else all others and the pieces
+        of those that are cut."""
         part, waiting, place = None, [], WHOLE  # the lines of an unfinished record
+        inside = first = False
         for batch in batches:
-            keys = list(zip(batch.column("file").to_pylist(), batch.column("part").to_pylist()))
-            lines = batch.column("value").to_pylist()
-            odd = pc.count_substring(batch.column("value"), '"').to_numpy() % 2 == 1
-            out = []
-            for i in range(len(lines)):
-                if keys[i] != part:
+            files, parts, lines = (batch.column(name) for name in ("file", "part", "value"))
+            odd = pc.count_substring(lines, '"').to_numpy() % 2 == 1
+            alone, out = np.zeros(len(lines), dtype=bool), []
+            for start, end in _runs(files, parts):
+                key = files[start].as_py(), parts[start].as_py()
+                if key != part:
                     if waiting:
                         out.append((*part, "\n".join(waiting), END if place == END else BEGINNING))
-                    part, waiting = keys[i], []
+                    part, waiting = key, []
                     place = END if part in open_parts else WHOLE
                     inside, first = place == END, part[1] == 0
-                waiting.append(lines[i])
-                inside ^= bool(odd[i])
-                if not inside:
-                    out.append((*part, "\n".join(waiting), -1 if first else place))
-                    waiting, place, first = [], WHOLE, False
-            yield _rows(out)
-        if waiting:
+                # Most records are one line.  Only the lines of all others are taken one by one.
+                open_after = (np.cumsum(odd[start:end]) + inside) % 2 == 1
+                open_before = np.concatenate([[inside or first], open_after[:-1]])
+                alone[start:end] = ~(open_before | open_after)
+                for i in start + np.flatnonzero(~alone[start:end]):
+                    waiting.append("" if single else lines[i].as_py())
+                    inside ^= bool(odd[i])
+                    if not inside:
+                        out.append((*part, "\n".join(waiting), -1 if first else place))
+                        waiting, place, first = [], WHOLE, False
+            if single:
+                chosen = [c.filter(pa.array(alone)) for c in (files, parts, lines)]
+                yield pa.RecordBatch.from_arrays(
+                    [*chosen, pa.array(np.full(len(chosen[0]), WHOLE, dtype=np.int32))], ["file", "part", "record", "place"])
+            else:
+                yield _rows(out)
+        if waiting and not single:
             yield _rows([(*part, "\n".join(waiting), END if place == END else BEGINNING)])
 
-    found = lines.mapInArrow(join, _PART)
+    one_line = lines.mapInArrow(lambda batches: join(batches, True), _PART)
+    found = lines.mapInArrow(lambda batches: join(batches, False), _PART)
     # A record that is cut begins in one part, may fill others, and ends in a later one.
     cut = found.where(F.col("place").isin(END, BEGINNING))
     order = Window.partitionBy("file").orderBy("part", "place")
     begun = F.sum((F.col("place") == BEGINNING).cast("long")).over(order)
     mended = cut.withColumn("number", begun).groupBy("file", "number").agg(
         F.min("part").alias("part"), F.array_sort(F.collect_list(F.struct("part", "place", "record"))).alias("pieces"))
-    return found.where(~F.col("place").isin(END, BEGINNING)).unionByName(mended.select(
+    return one_line.where(F.col("place") == WHOLE).unionByName(
+        found.where(~F.col("place").isin(END, BEGINNING))).unionByName(mended.select(
         "file", "part", F.array_join(F.transform("pieces", lambda p: p["record"]), "\n").alias("record"),
         F.lit(WHOLE).alias("place")))
 
 
+def _runs(files: pa.Array, parts: pa.Array) -> list[tuple[int, int]]:
+    """Beginning and end of each run of lines from one part of one file."""
+    if not len(files):
+        return []
+    file, part = files.dictionary_encode().indices.to_numpy(), parts.to_numpy()
+    edges = [0, *(1 + np.flatnonzero((file[1:] != file[:-1]) | (part[1:] != part[:-1]))), len(files)]
+    return list(zip(edges[:-1], edges[1:]))
+
+
 def _rows(found: list[tuple]) -> pa.RecordBatch:
     columns = list(zip(*found)) or [[]] * 4
     kinds = [pa.string(), pa.int64(), pa.string(), pa.int32()]

@@ -4,6 +4,7 @@ import csv
 import datetime as dt
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -44,6 +45,12 @@ def test_one_file_is_read_by_several_tasks(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_lines_are_taken_together_within_one_part_of_one_file():
+    runs = lambda files, parts: csv_files._runs(pa.array(files, pa.string()), pa.array(parts, pa.int64()))
+    assert runs([], []) == [] and runs(["a"] * 4, [0] * 4) == [(0, 4)]
+    assert runs(["a", "a", "b", "b", "b"], [0, 0, 0, 9, 9]) == [(0, 2), (2, 3), (3, 5)]
+
+
 @pytest.mark.parametrize("text", ["id,note,at\n1,a,\n", "id,note,at,x\n1,a\n", "id,note,at,x\nseven,a,,\n"])
 def test_unreadable_files_are_errors(spark, tmp_path, text):
     (tmp_path / "a.csv").write_text(text)
